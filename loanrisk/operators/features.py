@@ -174,3 +174,9 @@ def vocabulary_rows(vocab: Vocabulary, spark) -> DataFrame:
     """The vocabulary as reported: one row per (source_column, value)."""
     return vocab.to_frame(spark).select("source_column", "value", "position", "is_baseline",
                                         "dummy_column")
+
+
+def align_columns(df: DataFrame, model_columns: list[str]) -> DataFrame:
+    """Exactly the model's columns, in order: missing ones and NULLs become 0, extras are dropped."""
+    return df.select(*[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) if c in df.columns else F.lit(0)).alias(c)
+                       for c in model_columns])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanrisk.schemas import schema_of
 
@@ -39,3 +40,36 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",
 def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read back a table this package wrote (schema from the files)."""
     return spark.read.parquet(table_path(folder, name))
+
+
+# Values a column takes when a writer omits it (an explicit NULL stays NULL).
+COLUMN_DEFAULTS = {
+    "outstanding_balance": "0.00",
+    "loan_status": "active",
+    "days_past_due": 0,
+    "d30": False, "d60": False, "d90": False,
+    "default_flag": False,
+}
+_NOW_COLUMNS = ("created_at", "updated_at", "run_date")
+
+
+def apply_defaults(df: DataFrame, name: str, now=None) -> DataFrame:
+    """Shape ``df`` as table ``name``: cast present columns, fill omitted ones with defaults.
+
+    Omitted timestamp columns (created_at, updated_at, run_date) take ``now``
+    (the current time when not given); other omitted columns take their
+    declared default or NULL.
+    """
+    schema = schema_of(name)
+    now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in _NOW_COLUMNS:
+            cols.append(now_col.alias(field.name))
+        elif field.name in COLUMN_DEFAULTS:
+            cols.append(F.lit(COLUMN_DEFAULTS[field.name]).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
