@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.operators.sequences import consecutive_pairs
+
 REPORT_COLUMNS = ("credit_history_id", "report_date", "score_source", "score_value",
                   "total_accounts", "delinquent_accounts", "revolving_utilization", "created_at")
 
@@ -81,19 +83,24 @@ def default_rate_by_score_band(origination: DataFrame, labels: DataFrame) -> Dat
 
 
 def credit_report_trends(credit_history: DataFrame) -> DataFrame:
-    """Per customer with two or more in-range reports: first and last score and worst drop."""
+    """Per customer with two or more in-range reports: first and last score and worst drop.
+
+    Reports are ordered by (report_date, created_at, credit_history_id);
+    score changes between consecutive reports come from
+    :func:`consecutive_pairs`, and the per-customer figures from one
+    aggregation.
+    """
     reports = credit_history.filter(F.col("score_value").between(300, 850))
-    w = Window.partitionBy("customer_id").orderBy("report_date", "created_at", "credit_history_id")
-    changes = reports.select(
-        "customer_id", "report_date", "created_at", "credit_history_id", "score_value",
-        (F.col("score_value") - F.lag("score_value").over(w)).alias("change"))
+    changes = (consecutive_pairs(reports, "customer_id", "report_date",
+                                 ["created_at", "credit_history_id"], "score_value")
+               .groupBy("customer_id").agg(F.min(F.col("cur") - F.col("prev")).alias("min_change")))
     order = _report_order()
-    return (changes.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("n_reports"),
-                 F.min_by("score_value", order).alias("first_score"),
-                 F.max_by("score_value", order).alias("last_score"),
-                 F.min("change").alias("min_change"))
-            .filter(F.col("n_reports") >= 2)
+    summary = (reports.groupBy("customer_id")
+               .agg(F.count(F.lit(1)).alias("n_reports"),
+                    F.min_by("score_value", order).alias("first_score"),
+                    F.max_by("score_value", order).alias("last_score"))
+               .filter(F.col("n_reports") >= 2))
+    return (summary.join(changes, "customer_id", "left")
             .select("customer_id", "n_reports", "first_score", "last_score",
                     F.least(F.coalesce(F.col("min_change"), F.lit(0)), F.lit(0))
                     .cast("decimal(9,2)").alias("worst_drop")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.encoders import payment_month
 from loanrisk.functions.parsing import utc_date
 from loanrisk.operators.analytics import sum_exposure
+from loanrisk.operators.sequences import consecutive_pairs
 from loanrisk.operators.views import distinct_delinquencies, distinct_payments
 
 
@@ -122,19 +123,22 @@ def roll_rates(delinquencies: DataFrame) -> DataFrame:
 
     Observations are ordered by (as_of_date, delinquency_id) within a loan;
     the share is the transition count over all transitions leaving the
-    same bucket.
+    same bucket. Pairs are found per day and across days
+    (:func:`consecutive_pairs`), so a loan with a very long history does not
+    occupy a single task.
     """
     obs = (distinct_delinquencies(delinquencies)
            .filter(F.col("days_past_due").isNotNull() & (F.col("days_past_due") >= 0))
            .select("loan_id", "as_of_date", "delinquency_id",
                    _dpd_bucket(F.col("days_past_due")).alias("bucket")))
-    w = Window.partitionBy("loan_id").orderBy("as_of_date", "delinquency_id")
-    moves = (obs.select(F.lag("bucket").over(w).alias("from_bucket"), F.col("bucket").alias("to_bucket"))
-             .filter(F.col("from_bucket").isNotNull())
-             .groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("n_transitions")))
-    leaving = Window.partitionBy("from_bucket")
-    return moves.select("from_bucket", "to_bucket", "n_transitions",
-                        (F.col("n_transitions") / F.sum("n_transitions").over(leaving)).alias("share"))
+    moves = (consecutive_pairs(obs, "loan_id", "as_of_date", ["delinquency_id"], "bucket")
+             .groupBy(F.col("prev").alias("from_bucket"), F.col("cur").alias("to_bucket"))
+             .agg(F.count(F.lit(1)).alias("n_transitions")))
+    leaving = moves.groupBy("from_bucket").agg(F.sum("n_transitions").alias("__out"))
+    # At most 4 x 4 bucket pairs: the join below is between two tiny aggregates.
+    return (moves.join(leaving, "from_bucket")
+            .select("from_bucket", "to_bucket", "n_transitions",
+                    (F.col("n_transitions") / F.col("__out")).alias("share")))
 
 
 def late_landed_rows(payments: DataFrame, delinquencies: DataFrame, max_days: int = 30) -> DataFrame:

@@ -51,13 +51,23 @@ def analysis_frame(loans: DataFrame, accounts: DataFrame, customers: DataFrame,
 
 
 def loan_payments(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every loan with each of its payments; a loan without payments keeps one NULL row."""
+    """Every loan with each of its payments; a loan without payments keeps one NULL row.
+
+    Written as an inner join with payments on the streaming side plus the
+    unpaid loans, rather than loans LEFT JOIN payments: adaptive execution
+    can split a hot loan's payments across tasks in an inner join, but not
+    on the outer side of a left join.
+    """
     pays = distinct_payments(payments).select(
         "payment_id", "loan_id", "payment_date", "payment_amount", "balance_after")
-    return (loans.select("loan_id", "principal_amount")
-            .join(pays, "loan_id", "left")
-            .select("loan_id", "principal_amount", "payment_id", "payment_date",
-                    "payment_amount", "balance_after"))
+    book = loans.select("loan_id", "principal_amount")
+    paid = pays.join(book, "loan_id")
+    unpaid = (book.join(pays.select("loan_id").distinct(), "loan_id", "left_anti")
+              .select("loan_id", "principal_amount", *[F.lit(None).cast(pays.schema[c].dataType).alias(c)
+                                                       for c in ("payment_id", "payment_date",
+                                                                 "payment_amount", "balance_after")]))
+    cols = ("loan_id", "principal_amount", "payment_id", "payment_date", "payment_amount", "balance_after")
+    return paid.select(*cols).unionByName(unpaid.select(*cols))
 
 
 def loan_history(loans: DataFrame, payments: DataFrame, delinquencies: DataFrame) -> DataFrame:
