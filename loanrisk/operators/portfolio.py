@@ -56,7 +56,8 @@ def portfolio_monthly_cashflow(payments: DataFrame) -> DataFrame:
     Counted per (month, loan) first, then per month: the distinct-loan count
     needs no separate distinct aggregation.
     """
-    per_loan = (distinct_payments(payments).filter(F.col("payment_date").isNotNull())
+    # Copies are identical, so filtering before de-duplication is exact and reaches the scan.
+    per_loan = (distinct_payments(payments.filter(F.col("payment_date").isNotNull()))
                 .groupBy(payment_month(F.col("payment_date")).alias("month"), "loan_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("payment_amount").alias("paid")))
     return (per_loan.groupBy("month")
@@ -72,7 +73,7 @@ def payment_gaps(payments: DataFrame) -> DataFrame:
     Payments collapse to distinct (loan, day) pairs before the ordered step;
     several payments on one day give a gap of 0.
     """
-    days = (distinct_payments(payments).filter(F.col("payment_date").isNotNull())
+    days = (distinct_payments(payments.filter(F.col("payment_date").isNotNull()))
             .groupBy("loan_id", "payment_date").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("loan_id").orderBy("payment_date")
     gaps = days.withColumn("gap", F.datediff("payment_date", F.lag("payment_date").over(w)))
@@ -88,8 +89,11 @@ def payment_gaps(payments: DataFrame) -> DataFrame:
 
 
 def loan_labels(delinquencies: DataFrame) -> DataFrame:
-    """Per loan: whether it has a labelled observation and whether any shows default."""
-    return (distinct_delinquencies(delinquencies).groupBy("loan_id")
+    """Per loan: whether it has a labelled observation and whether any shows default.
+
+    Both facts are unaffected by re-sent copies, so no de-duplication is needed.
+    """
+    return (delinquencies.groupBy("loan_id")
             .agg(F.count("default_flag").alias("n_flags"),
                  F.max(F.col("default_flag").cast("int")).alias("defaulted"))
             .filter(F.col("n_flags") > 0)
@@ -145,11 +149,11 @@ def late_landed_rows(payments: DataFrame, delinquencies: DataFrame, max_days: in
     """Rows that landed more than ``max_days`` after the business date they describe."""
     def late(df: DataFrame, table: str, key: str, business: str) -> DataFrame:
         days = F.datediff(utc_date(F.col("created_at")), F.col(business))
-        return (df.filter(F.col(business).isNotNull())
+        # Copies are identical: filter first (the filter reaches the scan), then drop copies.
+        return (df.filter(F.col(business).isNotNull() & (days > max_days))
+                .dropDuplicates([key])
                 .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
                         F.col(business).alias("business_date"), F.col("created_at").alias("landed_at"),
-                        days.cast("int").alias("days_late"))
-                .filter(F.col("days_late") > max_days))
-    return (late(distinct_payments(payments), "payments", "payment_id", "payment_date")
-            .unionByName(late(distinct_delinquencies(delinquencies), "delinquencies",
-                              "delinquency_id", "as_of_date")))
+                        days.cast("int").alias("days_late")))
+    return (late(payments, "payments", "payment_id", "payment_date")
+            .unionByName(late(delinquencies, "delinquencies", "delinquency_id", "as_of_date")))

@@ -144,7 +144,8 @@ def loan_summary(loans: DataFrame, payments: DataFrame, delinquencies: DataFrame
 def delinquency_flags(delinquencies: DataFrame) -> DataFrame:
     """30/60/90-day flags per observation and each loan's first default date."""
     obs = distinct_delinquencies(delinquencies)
-    first_default = (obs.filter(F.col("default_flag"))
+    # The earliest date is unaffected by copies, so it is taken from the raw rows.
+    first_default = (delinquencies.filter(F.col("default_flag"))
                      .groupBy("loan_id").agg(F.min("as_of_date").alias("default_date")))
     dpd = F.col("days_past_due")
     return (obs.join(first_default, "loan_id", "left")

@@ -162,8 +162,8 @@ def approx_payment_median_by_month(spark: SparkSession, folder: str,
                                    accuracy: int = 10_000) -> DataFrame:
     """Median payment per month from a bounded-memory quantile sketch."""
     (payments,) = tables(spark, folder, "payments")
-    pays = (V.distinct_payments(payments)
-            .filter(F.col("payment_date").isNotNull() & F.col("payment_amount").isNotNull()))
+    pays = V.distinct_payments(
+        payments.filter(F.col("payment_date").isNotNull() & F.col("payment_amount").isNotNull()))
     return (pays.groupBy(payment_month(F.col("payment_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx(F.col("payment_amount").cast("double"), 0.5, accuracy)
