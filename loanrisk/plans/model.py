@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.encoders import decision, probability_pct
 from loanrisk.operators import features as FE
 from loanrisk.operators import model as M
+from loanrisk.operators.requests import distinct_requests
 from loanrisk.operators.requests import validate_requests as validate
 from loanrisk.plans.common import AS_OF, log, read_analysis_frame, tables
 from loanrisk.schemas import TABLES
@@ -242,7 +243,7 @@ def score_requests_batch(spark: SparkSession, folder: str, model_dir: str | None
     model_dir = model_dir or saved_model(spark, folder)
     model, _, _ = load_model(spark, model_dir)
     (requests,) = tables(spark, folder, "score_requests")
-    checked = validate(requests)
+    checked = validate(distinct_requests(requests))
     out_dir = out_dir or new_run_dir(spark, "score_requests")
     write_table(checked.filter(~F.col("valid")).select("request_id", "received_at", "reason"),
                 out_dir, "rejected_requests")
@@ -252,7 +253,7 @@ def score_requests_batch(spark: SparkSession, folder: str, model_dir: str | None
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     (requests,) = tables(spark, folder, "score_requests")
-    return validate(requests)
+    return validate(distinct_requests(requests))
 
 
 def portfolio_features(spark: SparkSession, folder: str, snapshot_date: dt.date) -> DataFrame:

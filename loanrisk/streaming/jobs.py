@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.encoders import payment_month
 from loanrisk.operators import mutations as MU
 from loanrisk.operators.landing import failed_rules
-from loanrisk.operators.requests import validate_requests
+from loanrisk.operators.requests import distinct_requests, validate_requests
 from loanrisk.plans.common import tables
 from loanrisk.schemas import schema_of
 from loanrisk.session import new_run_dir
@@ -60,7 +60,9 @@ def run_score_requests(spark: SparkSession, requests: DataFrame, model_dir: str,
                     f"{out_dir}/scored_requests", batch_id)
         checked.unpersist()
 
-    run_until_caught_up(requests, handle, f"{out_dir}/_checkpoint")
+    # Copies of a delivery are dropped across micro-batches; the state store
+    # remembers the (request_id, received_at) pairs already seen.
+    run_until_caught_up(distinct_requests(requests), handle, f"{out_dir}/_checkpoint")
 
 
 def score_requests_stream(spark: SparkSession, folder: str, model_dir: str | None = None,
