@@ -73,3 +73,12 @@ def test_training_fails_without_target(spark):
     df = spark.createDataFrame([(1, 0.5)], "delinquency_id bigint, x double")
     with pytest.raises(Exception):
         M.stratified_split(df, label="target")
+
+
+def test_stream_scoring_equals_batch_with_repeated_deliveries(spark, odd, trained, tmp_path):
+    model_dir, _ = trained
+    batch = PM.score_requests_batch(spark, odd, model_dir=model_dir, out_dir=str(tmp_path / "batch"))
+    stream = J.score_requests_stream(spark, odd, model_dir=model_dir, out_dir=str(tmp_path / "stream"))
+    rows = stream.collect()
+    assert len(rows) == len({(r.request_id, r.received_at) for r in rows})
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, batch.collect()))
