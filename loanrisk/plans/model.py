@@ -143,17 +143,25 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
 
 def save_model(spark: SparkSession, model: PipelineModel, vocab: FE.Vocabulary, features: list[str],
                model_dir: str) -> None:
+    _LOADED.pop(model_dir, None)
     model.write().overwrite().save(f"{model_dir}/pipeline")
     vocab.to_frame(spark).write.mode("overwrite").parquet(f"{model_dir}/vocabulary")
     spark.createDataFrame([(i, c) for i, c in enumerate(features)], "position int, feature string") \
         .write.mode("overwrite").parquet(f"{model_dir}/features")
 
 
+_LOADED: dict[str, tuple] = {}
+
+
 def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, FE.Vocabulary, list[str]]:
+    """Load a saved model (pipeline, vocabulary, ordered features); kept for reuse in this process."""
+    if model_dir in _LOADED:
+        return _LOADED[model_dir]
     model = PipelineModel.load(f"{model_dir}/pipeline")
     vocab = FE.Vocabulary.from_frame(spark.read.parquet(f"{model_dir}/vocabulary"))
     features = [r["feature"] for r in spark.read.parquet(f"{model_dir}/features").orderBy("position").collect()]
-    return model, vocab, features
+    _LOADED[model_dir] = (model, vocab, features)
+    return _LOADED[model_dir]
 
 
 def log_run(spark: SparkSession, model_dir: str, metrics: DataFrame, confusion: DataFrame,
@@ -243,8 +251,10 @@ def score_requests_batch(spark: SparkSession, folder: str, model_dir: str | None
     model_dir = model_dir or saved_model(spark, folder)
     model, _, _ = load_model(spark, model_dir)
     (requests,) = tables(spark, folder, "score_requests")
-    checked = validate(distinct_requests(requests))
     out_dir = out_dir or new_run_dir(spark, "score_requests")
+    # Validation results are written once and both outputs are read from them.
+    write_table(validate(distinct_requests(requests)), out_dir, "validated_requests")
+    checked = read_written(spark, out_dir, "validated_requests")
     write_table(checked.filter(~F.col("valid")).select("request_id", "received_at", "reason"),
                 out_dir, "rejected_requests")
     write_table(score_requests(model, checked.filter(F.col("valid"))), out_dir, "scored_requests")

@@ -30,6 +30,11 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",
                 partition_by: Iterable[str] | None = None) -> str:
     """Write ``df`` as table ``name`` under ``folder`` and return its path."""
     path = table_path(folder, name)
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution then sizes the
+        # write tasks (splitting a heavy partition value, merging light ones),
+        # so each folder gets a few right-sized files instead of one per task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
