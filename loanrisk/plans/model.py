@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import decision, probability_pct
 from loanrisk.operators import features as FE
+from loanrisk.operators import integrity as I
 from loanrisk.operators import model as M
 from loanrisk.operators.requests import distinct_requests
 from loanrisk.operators.requests import validate_requests as validate
@@ -186,19 +187,24 @@ def model_runs(spark: SparkSession, model_dir: str) -> DataFrame:
 _CACHE: dict[str, str] = {}
 
 
+def registry_dir(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> tuple[str, str]:
+    """Registry key and folder of the model for ``folder``'s tables and the training parameters."""
+    key = hashlib.sha1(json.dumps([folder.rstrip("/"), str(as_of), FOREST, MODEL_VERSION]).encode()).hexdigest()[:16]
+    return key, f"{work_dir(spark)}/models/{key}"
+
+
 def saved_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> str:
     """Folder of a model trained on ``folder``'s tables, training one if none is stored yet.
 
     Models live under the session's working folder, keyed by the data folder
     and the training parameters.
     """
-    key = hashlib.sha1(json.dumps([folder.rstrip("/"), str(as_of), FOREST, MODEL_VERSION]).encode()).hexdigest()[:16]
-    model_dir = f"{work_dir(spark)}/models/{key}"
+    key, model_dir = registry_dir(spark, folder, as_of)
     if key in _CACHE:
         return _CACHE[key]
     try:
         model_runs(spark, model_dir).count()
-        PipelineModel.load(f"{model_dir}/pipeline")
+        load_model(spark, model_dir)
     except Exception:
         train(spark, folder, model_dir, as_of)
     _CACHE[key] = model_dir
@@ -207,11 +213,15 @@ def saved_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> str
 
 def train_default_model(spark: SparkSession, folder: str, model_dir: str | None = None,
                         as_of: dt.date = AS_OF) -> DataFrame:
-    """Train, evaluate, save and log; returns the held-out metrics."""
-    model_dir = model_dir or new_run_dir(spark, "model")
-    metrics = train(spark, folder, model_dir, as_of)
-    key = hashlib.sha1(json.dumps([folder.rstrip("/"), str(as_of), FOREST, MODEL_VERSION]).encode()).hexdigest()[:16]
-    _CACHE.setdefault(key, model_dir)
+    """Train, evaluate, save and log; returns the held-out metrics.
+
+    Without ``model_dir`` the model is saved in the registry folder for
+    ``folder``, where the scoring and evaluation jobs find it.
+    """
+    key, registered = registry_dir(spark, folder, as_of)
+    metrics = train(spark, folder, model_dir or registered, as_of)
+    if model_dir is None:
+        _CACHE[key] = registered
     return metrics
 
 
@@ -293,9 +303,17 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
         (F.col("probability_default") > threshold).alias("predicted_label"),
         F.lit(None).cast("string").alias("explain_json"))
     out_dir = out_dir or new_run_dir(spark, "predictions")
-    stored = rows.select(F.expr("uuid()").alias("prediction_id"), "*",
-                         F.current_timestamp().alias("created_at"))
-    write_table(stored.select(*TABLES["predictions"].columns), out_dir, "predictions", mode="append")
+    staged = rows.select(F.expr("uuid()").alias("prediction_id"), "*",
+                         F.current_timestamp().alias("created_at")).select(*TABLES["predictions"].columns)
+    # Stage the new rows, check them against the predictions table's rules, then append.
+    write_table(staged, out_dir, "staged_predictions")
+    staged = read_written(spark, out_dir, "staged_predictions")
+    (loans,) = tables(spark, folder, "loans")
+    bad = (I.row_violations(staged, TABLES["predictions"]).count()
+           + I.orphans({"predictions": staged, "loans": loans}, TABLES["predictions"]).count())
+    if bad:
+        raise I.IntegrityError(f"{bad} prediction rows break the predictions table's rules")
+    write_table(staged, out_dir, "predictions", mode="append")
     return read_written(spark, out_dir, "predictions").select(
         "loan_id", "run_id", "snapshot_date", "probability", "threshold", "predicted_label", "explain_json")
 
