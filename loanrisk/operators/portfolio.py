@@ -157,3 +157,31 @@ def late_landed_rows(payments: DataFrame, delinquencies: DataFrame, max_days: in
                         days.cast("int").alias("days_late")))
     return (late(payments, "payments", "payment_id", "payment_date")
             .unionByName(late(delinquencies, "delinquencies", "delinquency_id", "as_of_date")))
+
+
+def payments_by_method(payments: DataFrame) -> DataFrame:
+    """Cash collected per calendar month and payment method (as stored), with counts."""
+    pays = distinct_payments(payments.filter(F.col("payment_date").isNotNull()))
+    return (pays.groupBy(payment_month(F.col("payment_date")).alias("month"), "payment_method")
+            .agg(F.count(F.lit(1)).alias("n_payments"),
+                 F.sum("payment_amount").cast("decimal(24,2)").alias("total_paid"))
+            .orderBy("month", "payment_method"))
+
+
+def default_recoveries(loans: DataFrame, payments: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """For every loan that ever defaulted: principal, cash collected and the recovery rate.
+
+    total_paid sums the loan's distinct payments (reversals subtract; 0 when
+    there are none); recovery_rate = total_paid / principal, NULL when the
+    principal is missing or zero.
+    """
+    defaulted = (delinquencies.filter(F.col("default_flag")).select("loan_id").distinct())
+    paid = (distinct_payments(payments).groupBy("loan_id")
+            .agg(F.sum("payment_amount").alias("paid")))
+    total = F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(24,2)")
+    principal = F.col("principal_amount")
+    return (loans.select("loan_id", "principal_amount").join(defaulted, "loan_id", "left_semi")
+            .join(paid, "loan_id", "left")
+            .select("loan_id", "principal_amount", total.alias("total_paid"),
+                    F.when(principal != 0, total.cast("double") / principal.cast("double"))
+                    .alias("recovery_rate")))

@@ -184,3 +184,15 @@ def approx_borrowers_by_region(spark: SparkSession, folder: str, rsd: float = 0.
             .agg(F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1))
                  .cast("bigint").alias("n_borrowers"))
             .orderBy("region_key"))
+
+
+def payments_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Collections per month and payment channel."""
+    (payments,) = tables(spark, folder, "payments")
+    return P.payments_by_method(payments)
+
+
+def default_recoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash recovered on loans that ever defaulted, as a share of principal."""
+    loans, payments, delinquencies = tables(spark, folder, "loans", "payments", "delinquencies")
+    return P.default_recoveries(loans, payments, delinquencies)

@@ -281,3 +281,18 @@ SELECT customer_id, max(n) AS n_reports, max(score_value) FILTER (WHERE rn = 1)
        CAST(least(coalesce(min(change), 0), 0) AS DECIMAL(9,2)) AS worst_drop
 FROM c GROUP BY customer_id HAVING max(n) >= 2
 """
+
+PAYMENTS_BY_METHOD_SQL = """
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, payment_method, count(*) AS n_payments,
+       CAST(sum(payment_amount) AS DECIMAL(24,2)) AS total_paid
+FROM (SELECT DISTINCT * FROM payments WHERE payment_date IS NOT NULL) GROUP BY 1, 2
+"""
+
+DEFAULT_RECOVERIES_SQL = """
+WITH p AS (SELECT loan_id, sum(payment_amount) AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY loan_id)
+SELECT l.loan_id, l.principal_amount, CAST(coalesce(p.paid, 0) AS DECIMAL(24,2)) AS total_paid,
+       CASE WHEN l.principal_amount <> 0 THEN CAST(coalesce(p.paid, 0) AS DOUBLE) / CAST(l.principal_amount AS DOUBLE) END
+         AS recovery_rate
+FROM loans l LEFT JOIN p ON p.loan_id = l.loan_id
+WHERE l.loan_id IN (SELECT loan_id FROM delinquencies WHERE default_flag)
+"""

@@ -51,6 +51,8 @@ CASES = [
     (PP.credit_at_origination, SP.CREDIT_AT_ORIGINATION_SQL),
     (PP.default_rate_by_score_band, SP.DEFAULT_RATE_BY_SCORE_BAND_SQL),
     (PP.credit_report_trends, SP.CREDIT_REPORT_TRENDS_SQL),
+    (PP.payments_by_method, SP.PAYMENTS_BY_METHOD_SQL),
+    (PP.default_recoveries, SP.DEFAULT_RECOVERIES_SQL),
 ]
 
 
