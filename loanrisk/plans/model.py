@@ -104,10 +104,6 @@ def _report_missing(df: DataFrame, what: str) -> int:
     return missing
 
 
-def _request_inputs() -> list[str]:
-    return ["principal_amount", "term_months", "age", "gender", "job", "product_type"]
-
-
 def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_OF,
           test_size: float = 0.2, seed: int = 42, forest: dict | None = None) -> DataFrame:
     """Split, fit on the training rows only, evaluate on the test rows, save and log.
@@ -115,12 +111,11 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
     Returns the test metrics as (metric, class, value) rows.
     """
     forest = {**FOREST, **(forest or {})}
-    frame = read_analysis_frame(spark, folder)
-    labelled = FE.labelled_rows(frame)
-    if "default_flag" not in labelled.columns:
-        raise ValueError("training input has no target column")
+    labelled = FE.labelled_rows(read_analysis_frame(spark, folder))
     vocab = FE.fit_vocabulary(labelled)
     apps = FE.application_features(labelled, as_of)
+    if FE.LABEL not in apps.columns:
+        raise ValueError(f"training rows have no '{FE.LABEL}' column; columns are {apps.columns}")
     split = M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed)
     M.warn_split_loans(split)
     _report_missing(split, "training")
