@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import outcome_label
+from loanrisk.operators.quantiles import exact_quantiles, linear_rank, midpoint_rank
 
 BUCKET_LABELS = ("Bajo", "Medio", "Alto", "Muy Alto")  # low, medium, high, very high
 
@@ -43,12 +44,12 @@ def rank_default_rates(rates: DataFrame, key: str) -> DataFrame:
 
 
 def _quantile_edges(frame: DataFrame, x: Column) -> list[float] | None:
-    row = frame.select(x.alias("x")).agg(
-        F.min("x").alias("lo"), F.percentile("x", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("x").alias("hi")).first()
+    values = frame.select(x.alias("x"))
+    row = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    return [row["lo"], *row["q"], row["hi"]]
+    _, quartiles = exact_quantiles(values, "x", [0.25, 0.5, 0.75])[None]
+    return [row["lo"], *quartiles, row["hi"]]
 
 
 def quantile_buckets(frame: DataFrame, value: str = "principal_amount",
@@ -56,7 +57,8 @@ def quantile_buckets(frame: DataFrame, value: str = "principal_amount",
     """Four right-closed quartile buckets of ``value`` (the minimum falls in the first).
 
     Edges are the minimum, the exact 0.25/0.5/0.75 quantiles (linear
-    interpolation) and the maximum of the non-NULL values. Equal edges make
+    interpolation, see :mod:`loanrisk.operators.quantiles`) and the maximum
+    of the non-NULL values. Equal edges make
     the buckets ambiguous, so the job fails instead of guessing.
     """
     x = F.col(value).cast("double")
@@ -236,50 +238,25 @@ def _box_input(frame: DataFrame, value: str, by: str) -> DataFrame:
             .filter(F.col("x").isNotNull() & F.col(by).isNotNull()))
 
 
-def box_stats(frame: DataFrame, value: str = "principal_amount", by: str = "default_flag") -> DataFrame:
-    """Box-plot statistics per class with quartiles at zero-based rank (n-1)p."""
+def _box(frame: DataFrame, value: str, by: str, rank) -> DataFrame:
     data = _box_input(frame, value, by)
-    quartiles = (data.groupBy(by)
-                 .agg(F.count("x").alias("n"), F.percentile("x", [0.25, 0.5, 0.75]).alias("q"))
-                 .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3")))
+    by_type = frame.schema[by].dataType.simpleString()
+    per_class = exact_quantiles(data, "x", [0.25, 0.5, 0.75], by, rank)
+    quartiles = frame.sparkSession.createDataFrame(
+        [(g, n, *qs) for g, (n, qs) in per_class.items()],
+        f"{by} {by_type}, n bigint, q1 double, median double, q3 double")
     return _box_from_quartiles(data, quartiles, by)
 
 
-def _hazen_fraction(n: int, p: float) -> float:
-    """The fraction whose (n-1)p-rank equals the midpoint rank n*p - 0.5, clamped."""
-    if n <= 1:
-        return 0.5
-    rank = min(max(n * p - 0.5, 0.0), n - 1.0)
-    return rank / (n - 1)
+def box_stats(frame: DataFrame, value: str = "principal_amount", by: str = "default_flag") -> DataFrame:
+    """Box-plot statistics per class with exact quartiles at zero-based rank (n-1)p."""
+    return _box(frame, value, by, linear_rank)
 
 
 def box_stats_hazen(frame: DataFrame, value: str = "principal_amount",
                     by: str = "default_flag") -> DataFrame:
-    """Box-plot statistics with quartiles at midpoint rank n*p - 0.5 (clamped).
-
-    The class sizes are counted first; each class's midpoint ranks are then
-    turned into percentile fractions and evaluated in a single aggregation.
-    """
-    data = _box_input(frame, value, by)
-    counts = {r[by]: r["n"] for r in data.groupBy(by).agg(F.count("x").alias("n")).collect()}
-    if not counts:
-        schema = frame.schema[by].dataType.simpleString()
-        return frame.sparkSession.createDataFrame(
-            [], f"{by} {schema}, n bigint, q1 double, median double, q3 double, "
-                "whisker_low double, whisker_high double, n_outliers bigint")
-    aggs = [F.count("x").alias("n")]
-    for i, cls in enumerate(counts):
-        fracs = [_hazen_fraction(counts[cls], p) for p in (0.25, 0.5, 0.75)]
-        aggs.append(F.percentile(F.when(F.col(by) == F.lit(cls), F.col("x")), fracs).alias(f"q_{i}"))
-    per_class = data.groupBy(by).agg(*aggs)
-    pick = F.lit(None)
-    for i, cls in enumerate(counts):
-        pick = F.when(F.col(by) == F.lit(cls), F.col(f"q_{i}")).otherwise(pick) if i else \
-            F.when(F.col(by) == F.lit(cls), F.col(f"q_{i}"))
-    quartiles = per_class.select(by, "n", pick.alias("q")).select(
-        by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    return _box_from_quartiles(data, quartiles, by)
+    """Box-plot statistics with exact quartiles at midpoint rank n*p - 0.5 (clamped)."""
+    return _box(frame, value, by, midpoint_rank)
 
 
 def approx_quartiles(frame: DataFrame, value: str = "principal_amount", by: str = "default_flag",
