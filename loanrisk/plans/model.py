@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import inspect
 import json
 import uuid
 
@@ -182,9 +183,17 @@ def model_runs(spark: SparkSession, model_dir: str) -> DataFrame:
 _CACHE: dict[str, str] = {}
 
 
+def _code_digest() -> str:
+    """Digest of the code that defines features and model, so a changed encoder never reuses an old model."""
+    source = inspect.getsource(FE) + inspect.getsource(M)
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
 def registry_dir(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> tuple[str, str]:
-    """Registry key and folder of the model for ``folder``'s tables and the training parameters."""
-    key = hashlib.sha1(json.dumps([folder.rstrip("/"), str(as_of), FOREST, MODEL_VERSION]).encode()).hexdigest()[:16]
+    """Registry key and folder of the model for ``folder``'s tables, the training
+    parameters and the feature/model code."""
+    key = hashlib.sha1(json.dumps([folder.rstrip("/"), str(as_of), FOREST, MODEL_VERSION,
+                                   _code_digest()]).encode()).hexdigest()[:16]
     return key, f"{work_dir(spark)}/models/{key}"
 
 
