@@ -32,7 +32,6 @@ def jobs() -> dict:
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
                     and code is not None and code.co_varnames[:2] == ("spark", "folder")):
                 found[name] = fn
-    found["analysis_frame"] = analysis.analysis
     return found
 
 

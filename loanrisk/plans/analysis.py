@@ -12,20 +12,8 @@ from loanrisk.functions.encoders import age_from_birth_date
 from loanrisk.operators import analytics as A
 from loanrisk.plans.common import AS_OF, read_analysis_frame
 
-DEFAULT_RATE_BY_JOB_SQL = """
-WITH d AS (SELECT DISTINCT ON (delinquency_id) delinquency_id, loan_id, default_flag FROM delinquencies),
-f AS (
-  SELECT c.job, d.default_flag
-  FROM loans l JOIN accounts a ON l.account_id = a.account_id
-  JOIN customers c ON a.customer_id = c.customer_id
-  JOIN d ON d.loan_id = l.loan_id)
-SELECT job, avg(CAST(default_flag AS INT)) AS default_rate
-FROM f WHERE job IS NOT NULL GROUP BY job
-ORDER BY default_rate DESC NULLS LAST, job
-"""
-
-
-def analysis(spark: SparkSession, folder: str) -> DataFrame:
+
+def analysis_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis frame itself."""
     return read_analysis_frame(spark, folder)
 

@@ -9,7 +9,7 @@ from loanrisk.plans import portfolio_sql as SP
 from tests.oracle import compare
 
 CASES = [
-    (PA.analysis, SA.ANALYSIS_FRAME_SQL),
+    (PA.analysis_frame, SA.ANALYSIS_FRAME_SQL),
     (PA.default_rate_by_job, SA.DEFAULT_RATE_BY_JOB_SQL),
     (PA.default_rate_by_product, SA.DEFAULT_RATE_BY_PRODUCT_SQL),
     (PA.default_rate_by_region, SA.DEFAULT_RATE_BY_REGION_SQL),
