@@ -1,5 +1,7 @@
 """Laws of the trained model jobs (no SQL can state a forest's output)."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,23 @@ def test_stream_scoring_equals_batch_with_repeated_deliveries(spark, odd, traine
     rows = stream.collect()
     assert len(rows) == len({(r.request_id, r.received_at) for r in rows})
     assert sorted(map(tuple, rows)) == sorted(map(tuple, batch.collect()))
+
+
+def test_held_out_rows_beat_chance(trained):
+    _, m = trained
+    # balanced accuracy (mean recall of the two classes) above the 0.5 of a constant guess
+    assert m[("recall", "macro avg")] > 0.5
+
+
+def test_evaluation_covers_all_labelled_rows(spark, sf0001, trained):
+    model_dir, _ = trained
+    got = {(r.metric, r["class"]): r.value for r in
+           PM.evaluate_saved_model(spark, sf0001, model_dir=model_dir).collect()}
+    labelled = PM.labelled_frame(spark, sf0001)
+    per_class = {r.t: r["count"] for r in
+                 labelled.groupBy(F.col("default_flag").cast("int").alias("t")).count().collect()}
+    assert got[("support", "0")] == per_class.get(0, 0)
+    assert got[("support", "1")] == per_class.get(1, 0)
+    runs = PM.model_runs(spark, model_dir).collect()
+    assert any(r.model_name.endswith("evaluation") for r in runs)
+    assert all(json.loads(r.metrics)["confusion_matrix"] for r in runs)
