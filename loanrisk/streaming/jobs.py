@@ -47,8 +47,12 @@ def feed_dir(spark: SparkSession, path: str, name: str, max_files_per_trigger: i
 
 # ---------------------------------------------------------------- scoring
 
-def run_score_requests(spark: SparkSession, requests: DataFrame, model_dir: str, out_dir: str) -> None:
-    """Score a request stream with the saved model (loaded once for the run)."""
+def run_score_requests(spark: SparkSession, requests: DataFrame, model_dir: str, out_dir: str,
+                       every: str | None = None):
+    """Score a request stream with the saved model (loaded once for the run).
+
+    With ``every`` the query keeps running and is returned.
+    """
     from loanrisk.plans.model import load_model, score_requests
     model, _, _ = load_model(spark, model_dir)
 
@@ -62,7 +66,7 @@ def run_score_requests(spark: SparkSession, requests: DataFrame, model_dir: str,
 
     # Copies of a delivery are dropped across micro-batches; the state store
     # remembers the (request_id, received_at) pairs already seen.
-    run_until_caught_up(distinct_requests(requests), handle, f"{out_dir}/_checkpoint")
+    return run_until_caught_up(distinct_requests(requests), handle, f"{out_dir}/_checkpoint", every=every)
 
 
 def score_requests_stream(spark: SparkSession, folder: str, model_dir: str | None = None,
@@ -79,7 +83,8 @@ def score_requests_stream(spark: SparkSession, folder: str, model_dir: str | Non
 
 # ---------------------------------------------------------------- payment landing
 
-def run_land_payments(spark: SparkSession, payments: DataFrame, loans: DataFrame, out_dir: str) -> None:
+def run_land_payments(spark: SparkSession, payments: DataFrame, loans: DataFrame, out_dir: str,
+                      every: str | None = None):
     """Land a payments stream: a payment_id is stored once, whenever its copies arrive."""
     cols = payments.columns
     fresh = payments.dropDuplicates(["payment_id"])
@@ -95,7 +100,7 @@ def run_land_payments(spark: SparkSession, payments: DataFrame, loans: DataFrame
         write_batch(batch.filter(F.size("reasons") > 0), f"{out_dir}/quarantined_payments", batch_id)
         batch.unpersist()
 
-    run_until_caught_up(checked, handle, f"{out_dir}/_checkpoint")
+    return run_until_caught_up(checked, handle, f"{out_dir}/_checkpoint", every=every)
 
 
 def land_payments_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -116,8 +121,12 @@ _LATEST_SCHEMA = ("loan_id bigint, op string, changed_at timestamp, change_id bi
                   "last_payment_date date, next_payment_due_date date")
 
 
-def run_loan_changes(spark: SparkSession, changes: DataFrame, loans: DataFrame, out_dir: str) -> None:
-    """Keep the latest counted change per loan in the state store; log rejected changes."""
+def run_loan_changes(spark: SparkSession, changes: DataFrame, loans: DataFrame, out_dir: str,
+                     every: str | None = None):
+    """Keep the latest counted change per loan in the state store; log rejected changes.
+
+    With ``every`` both queries keep running and are returned as a pair.
+    """
     classified = MU.classify_changes(changes, loans)
     counted = classified.filter(F.col("reason").isNull()).drop("reason")
     latest = MU.latest_changes(counted)
@@ -128,9 +137,11 @@ def run_loan_changes(spark: SparkSession, changes: DataFrame, loans: DataFrame,
     def handle_rejected(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/rejected_changes", batch_id)
 
-    run_until_caught_up(latest, handle_latest, f"{out_dir}/_checkpoint_latest", output_mode="update")
-    run_until_caught_up(classified.filter(F.col("reason").isNotNull()), handle_rejected,
-                        f"{out_dir}/_checkpoint_rejected")
+    first = run_until_caught_up(latest, handle_latest, f"{out_dir}/_checkpoint_latest",
+                                output_mode="update", every=every)
+    second = run_until_caught_up(classified.filter(F.col("reason").isNotNull()), handle_rejected,
+                                 f"{out_dir}/_checkpoint_rejected", every=every)
+    return (first, second) if every else None
 
 
 def current_loans(spark: SparkSession, loans: DataFrame, out_dir: str, now: dt.datetime) -> DataFrame:
@@ -165,10 +176,12 @@ def alerts(observations: DataFrame, threshold: int = 90) -> DataFrame:
                     F.col("n_alert_rows").cast("bigint").alias("n_alert_rows")))
 
 
-def run_delinquency_alerts(spark: SparkSession, observations: DataFrame, out_dir: str) -> None:
+def run_delinquency_alerts(spark: SparkSession, observations: DataFrame, out_dir: str,
+                           every: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/alerts", batch_id)
-    run_until_caught_up(alerts(observations), handle, f"{out_dir}/_checkpoint", output_mode="update")
+    return run_until_caught_up(alerts(observations), handle, f"{out_dir}/_checkpoint",
+                               output_mode="update", every=every)
 
 
 def delinquency_alerts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -193,10 +206,12 @@ def balances(payments: DataFrame, loans: DataFrame) -> DataFrame:
                  F.max("balance_after").cast("decimal(14,2)").alias("closing_balance")))
 
 
-def run_monthly_balances(spark: SparkSession, payments: DataFrame, loans: DataFrame, out_dir: str) -> None:
+def run_monthly_balances(spark: SparkSession, payments: DataFrame, loans: DataFrame, out_dir: str,
+                         every: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/monthly_balances", batch_id)
-    run_until_caught_up(balances(payments, loans), handle, f"{out_dir}/_checkpoint", output_mode="update")
+    return run_until_caught_up(balances(payments, loans), handle, f"{out_dir}/_checkpoint",
+                               output_mode="update", every=every)
 
 
 def monthly_balances_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

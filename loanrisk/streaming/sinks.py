@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -39,10 +40,21 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now, then stop; a later run resumes from the checkpoint."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+                        checkpoint: str, output_mode: str = "append",
+                        every: str | None = None) -> StreamingQuery | None:
+    """Run ``handler`` on every micro-batch of ``stream``.
+
+    By default everything available now is processed and the call returns
+    when it is done; a later run resumes from the checkpoint. With ``every``
+    (for example ``"30 seconds"``) the query keeps running, starting a
+    micro-batch at that interval, and the running query is returned.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None

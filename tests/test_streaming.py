@@ -106,3 +106,31 @@ def test_delinquency_alerts_stream_matches_batch(spark, odd, feed_dir, tmp_path)
         assert r.days_past_due == max(h.days_past_due for h in hits if h.as_of_date == first)
         assert r.n_alert_rows == len(hits)
     assert got.count() == len(want)
+
+
+def test_continuous_mode_picks_up_new_files(spark, odd, feed_dir, tmp_path):
+    payments = read_table(spark, odd, "payments")
+    loans = read_table(spark, odd, "loans")
+    staged = os.path.join(feed_dir, "staged")
+    deliver(payments, staged, 2, "created_at")
+    incoming = os.path.join(feed_dir, "incoming")
+    os.makedirs(incoming)
+    out = str(tmp_path / "out")
+
+    def arrive(i):
+        src = os.path.join(staged, f"part-{i:03d}")
+        for name in os.listdir(src):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, name), os.path.join(incoming, f"{i:03d}-{name}"))
+
+    arrive(1)
+    query = J.run_monthly_balances(spark, J.feed_dir(spark, incoming, "payments"), loans, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = latest_per_key(read_batches(spark, f"{out}/monthly_balances"), ["loan_id", "month"])
+    want = V.monthly_balances(loans, payments).filter(F.col("month").isNotNull())
+    assert same(got, want)
