@@ -3,7 +3,7 @@
     spark-submit --master yarn -m loanrisk <job> <tables-folder> [--out FOLDER] [--show N]
     python -m loanrisk default_rate_by_job /data/warehouse/2025-06-30 --show 20
 
-The result is written as Parquet to ``--out`` when given, otherwise shown.
+The result is written as Parquet to ``--out`` (a new folder) when given, otherwise shown.
 Jobs that write their own tables (intake, landing, change merge, scoring,
 streaming) also keep those under the session's working folder.
 """
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"loanrisk-{args.job}")
     result = known[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -141,10 +141,10 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
 def save_model(spark: SparkSession, model: PipelineModel, vocab: FE.Vocabulary, features: list[str],
                model_dir: str) -> None:
     _LOADED.pop(model_dir, None)
-    model.write().overwrite().save(f"{model_dir}/pipeline")
-    vocab.to_frame(spark).write.mode("overwrite").parquet(f"{model_dir}/vocabulary")
+    model.write().save(f"{model_dir}/pipeline")
+    vocab.to_frame(spark).write.parquet(f"{model_dir}/vocabulary")
     spark.createDataFrame([(i, c) for i, c in enumerate(features)], "position int, feature string") \
-        .write.mode("overwrite").parquet(f"{model_dir}/features")
+        .write.parquet(f"{model_dir}/features")
 
 
 _LOADED: dict[str, tuple] = {}
@@ -197,19 +197,35 @@ def registry_dir(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> tu
     return key, f"{work_dir(spark)}/models/{key}"
 
 
+def _latest_registered(spark: SparkSession, registry: str) -> str | None:
+    """Artifact folder of the newest training run logged under ``registry``, if any."""
+    try:
+        runs = spark.read.schema(TABLES["model_runs"].schema).parquet(f"{registry}/*/model_runs")
+        latest = (runs.filter(F.col("model_name") == MODEL_NAME)
+                  .orderBy(F.col("run_date").desc()).select("artifact_path").first())
+    except Exception:
+        return None
+    return latest["artifact_path"] if latest else None
+
+
 def saved_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> str:
-    """Folder of a model trained on ``folder``'s tables, training one if none is stored yet.
+    """Folder of the newest model trained on ``folder``'s tables; trains one if there is none.
 
-    Models live under the session's working folder, keyed by the data folder
-    and the training parameters.
+    Each training run saves into its own folder under the registry for the
+    data folder, training parameters and code; nothing is overwritten. The
+    run log (``model_runs``) of every saved model is the registry's index.
     """
-    key, model_dir = registry_dir(spark, folder, as_of)
+    key, registry = registry_dir(spark, folder, as_of)
     if key in _CACHE:
         return _CACHE[key]
-    try:
-        model_runs(spark, model_dir).count()
-        load_model(spark, model_dir)
-    except Exception:
+    model_dir = _latest_registered(spark, registry)
+    if model_dir is not None:
+        try:
+            load_model(spark, model_dir)
+        except Exception:
+            model_dir = None
+    if model_dir is None:
+        model_dir = f"{registry}/{uuid.uuid4().hex[:12]}"
         train(spark, folder, model_dir, as_of)
     _CACHE[key] = model_dir
     return model_dir
@@ -219,13 +235,14 @@ def train_default_model(spark: SparkSession, folder: str, model_dir: str | None
                         as_of: dt.date = AS_OF) -> DataFrame:
     """Train, evaluate, save and log; returns the held-out metrics.
 
-    Without ``model_dir`` the model is saved in the registry folder for
-    ``folder``, where the scoring and evaluation jobs find it.
+    Without ``model_dir`` the model is saved in a new folder of the registry
+    for ``folder``, where the scoring and evaluation jobs find it.
     """
-    key, registered = registry_dir(spark, folder, as_of)
-    metrics = train(spark, folder, model_dir or registered, as_of)
+    key, registry = registry_dir(spark, folder, as_of)
+    target = model_dir or f"{registry}/{uuid.uuid4().hex[:12]}"
+    metrics = train(spark, folder, target, as_of)
     if model_dir is None:
-        _CACHE[key] = registered
+        _CACHE[key] = target
     return metrics
 
 
@@ -310,8 +327,9 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
     staged = rows.select(F.expr("uuid()").alias("prediction_id"), "*",
                          F.current_timestamp().alias("created_at")).select(*TABLES["predictions"].columns)
     # Stage the new rows, check them against the predictions table's rules, then append.
-    write_table(staged, out_dir, "staged_predictions")
-    staged = read_written(spark, out_dir, "staged_predictions")
+    staging = new_run_dir(spark, "staged_predictions")
+    write_table(staged, staging, "predictions")
+    staged = read_written(spark, staging, "predictions")
     (loans,) = tables(spark, folder, "loans")
     bad = (I.row_violations(staged, TABLES["predictions"]).count()
            + I.orphans({"predictions": staged, "loans": loans}, TABLES["predictions"]).count())

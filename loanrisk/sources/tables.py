@@ -26,9 +26,14 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns is not None else df
 
 
-def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",
+def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists",
                 partition_by: Iterable[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` under ``folder`` and return its path."""
+    """Write ``df`` as table ``name`` under ``folder`` and return its path.
+
+    The default refuses to write over an existing table: jobs write new
+    versions into new folders and never delete what is there. ``append``
+    adds files to an existing table.
+    """
     path = table_path(folder, name)
     if partition_by:
         # Rebalance on the partition columns: adaptive execution then sizes the

@@ -1,15 +1,20 @@
 """Exactly-once table output for micro-batches, and the latest-row view of it.
 
-Every micro-batch is written to its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a failure replaces its earlier,
-possibly partial, output instead of adding to it. Stateful jobs emit, per
-batch, the new state of every key it touched (update mode); the current
-table is the row of each key from its latest batch, which a reader gets
-with :func:`latest_per_key`, one map-side-combined aggregation.
+A micro-batch writes its rows into a new attempt folder
+(``batch_id=<n>/attempt=<id>``) and then appends a one-row commit record.
+A batch replayed after a failure writes a second attempt; readers take
+exactly one committed attempt per batch, so a half-written attempt is never
+read and a replay never doubles rows. Nothing is deleted.
+
+Stateful jobs emit, per batch, the new state of every key it touched
+(update mode); the current table is the row of each key from its latest
+batch, which :func:`latest_per_key` computes in one map-side-combined
+aggregation.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +23,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's rows as a new attempt, then record the commit."""
+    attempt = "a" + uuid.uuid4().hex  # a letter first keeps the folder value a string
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    spark = df.sparkSession
+    (spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+     .write.mode("append").parquet(f"{path}/_commits"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batches written under ``path`` (with their ``batch_id``); empty if none."""
+    """The rows of every committed batch under ``path`` (with ``batch_id``); empty if none."""
     try:
-        return spark.read.parquet(path)
+        commits = spark.read.parquet(f"{path}/_commits")
+        data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
     except Exception:
         if schema is None:
             raise
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    # One committed attempt per batch; the commit log has one row per batch run.
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return (data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            .join(chosen, ["batch_id", "attempt"], "left_semi")
+            .drop("attempt"))
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

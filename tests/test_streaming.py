@@ -134,3 +134,16 @@ def test_continuous_mode_picks_up_new_files(spark, odd, feed_dir, tmp_path):
     got = latest_per_key(read_batches(spark, f"{out}/monthly_balances"), ["loan_id", "month"])
     want = V.monthly_balances(loans, payments).filter(F.col("month").isNotNull())
     assert same(got, want)
+
+
+def test_replayed_batch_is_read_once(spark, tmp_path):
+    from loanrisk.streaming.sinks import write_batch
+    path = str(tmp_path / "sink")
+    df = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    write_batch(df, path, 0)
+    write_batch(df, path, 0)  # the same batch written again after a restart
+    write_batch(df.filter("k = 1"), path, 1)
+    # an attempt that died before committing is never read
+    df.write.parquet(f"{path}/batch_id=2/attempt=aunfinished")
+    got = read_batches(spark, path)
+    assert sorted((r.k, r.batch_id) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
