@@ -19,17 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
+from loanrisk.functions.parsing import strip_spaces
 
-def _strip(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+MAX_ROUNDS = 100
 
 
 def match_keys(customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, key) pairs; a customer can have up to two keys."""
-    legacy = F.upper(_strip(F.col("external_customer_id")))
-    first, last = F.lower(_strip(F.col("first_name"))), F.lower(_strip(F.col("last_name")))
+    legacy = F.upper(strip_spaces(F.col("external_customer_id")))
+    first, last = F.lower(strip_spaces(F.col("first_name"))), F.lower(strip_spaces(F.col("last_name")))
     by_legacy = customers.select(
         "customer_id", F.when(legacy != "", F.concat(F.lit("x:"), legacy)).alias("key"))
     by_name = customers.select(

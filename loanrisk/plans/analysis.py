@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import age_from_birth_date
+from loanrisk.functions.parsing import region_key
 from loanrisk.operators import analytics as A
 from loanrisk.plans.common import AS_OF, read_analysis_frame
 
@@ -33,8 +34,7 @@ def default_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def default_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate per region, with region names trimmed and lower-cased."""
     frame = read_analysis_frame(spark, folder, extra_customer_columns=("region",))
-    key = F.lower(F.trim(F.col("region")))
-    frame = frame.withColumn("region_key", F.when(key != "", key))
+    frame = frame.withColumn("region_key", region_key(F.col("region")))
     return A.default_rate_by(frame, "region_key", with_count=True).orderBy("region_key")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import payment_month
+from loanrisk.functions.parsing import region_key
 from loanrisk.operators import credit as C
 from loanrisk.operators import integrity as I
 from loanrisk.operators import portfolio as P
@@ -174,12 +175,12 @@ def approx_payment_median_by_month(spark: SparkSession, folder: str,
 def approx_borrowers_by_region(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct borrowers with a loan, per trimmed lower-case region (HyperLogLog++)."""
     customers, accounts, loans = tables(spark, folder, "customers", "accounts", "loans")
-    key = F.lower(F.trim(F.col("region")))
     # Distinct accounts first: an account holding many loans reaches the join once.
     borrowers = (loans.select("account_id").distinct()
                  .join(accounts.select("account_id", "customer_id"), "account_id")
-                 .join(customers.select("customer_id", key.alias("region_key")), "customer_id"))
-    return (borrowers.filter(F.col("region_key").isNotNull() & (F.col("region_key") != ""))
+                 .join(customers.select("customer_id", region_key(F.col("region")).alias("region_key")),
+                       "customer_id"))
+    return (borrowers.filter(F.col("region_key").isNotNull())
             .groupBy("region_key")
             .agg(F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1))
                  .cast("bigint").alias("n_borrowers"))
