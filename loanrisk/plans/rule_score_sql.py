@@ -55,3 +55,17 @@ SELECT source_column, value,
             ELSE source_column || '_' || value END AS dummy_column
 FROM v
 """
+
+# Class weights follow from the exact split quotas: n_test = ceil(0.2 n), per-class
+# floor shares plus largest remainders (ties to the smaller target).
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({ANALYSIS_FRAME_SQL}),
+c AS (SELECT CAST(default_flag AS INT) AS target, count(*) AS n_c FROM f WHERE default_flag IS NOT NULL GROUP BY 1),
+t AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS n_test FROM c),
+q AS (SELECT c.target, c.n_c, (t.n_test * c.n_c) // t.n AS base, (t.n_test * c.n_c) % t.n AS rem, t.n_test FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, target) AS pos,
+             n_test - sum(base) OVER () AS leftover FROM q),
+s AS (SELECT target, n_c - (base + CASE WHEN pos <= leftover THEN 1 ELSE 0 END) AS n_train FROM r),
+k AS (SELECT sum(n_train) AS n, count(*) FILTER (WHERE n_train > 0) AS k FROM s)
+SELECT target, n_train AS n, k.n / (k.k * n_train) AS weight FROM s, k WHERE n_train > 0
+"""
