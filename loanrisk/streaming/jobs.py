@@ -30,11 +30,12 @@ from loanrisk.streaming.sinks import latest_per_key, read_batches, run_until_cau
 
 
 def feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of table ``name``: its Parquet files under ``folder`` as they appear."""
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    """Stream of table ``name`` under ``folder``: a single ``<name>.parquet`` file or a
+    ``<name>.parquet`` folder whose files arrive over time (the glob matches both)."""
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def feed_dir(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
