@@ -9,9 +9,10 @@ Records are not paired with each other (a popular key would produce a
 quadratic number of pairs). Instead each record points to its match keys,
 giving a bipartite record-key graph, and the smallest customer_id is
 propagated through it: a key takes the smallest label of its records, a
-record the smallest label of its keys, until nothing changes. Every round
-is two map-side-combined aggregations; the labels are checkpointed each
-round so the plan does not grow with the number of rounds.
+record the smallest label of its keys, and then the label of its label
+(pointer jumping, so chains shrink by halves), until nothing changes.
+Every round is two map-side-combined aggregations and a join; the labels
+are checkpointed each round so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -47,9 +48,15 @@ def connected_groups(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
                    .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-        new = (labels.join(offered, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved")))
+        proposed = (labels.join(offered, "customer_id", "left")
+                    .select("customer_id", "label",
+                            F.least("label", F.coalesce("offer", "label")).alias("next")))
+        # Pointer jumping: a record also takes its label's own next label, so
+        # long chains shrink by halves instead of one link per round.
+        hop = proposed.select(F.col("customer_id").alias("via"), F.col("next").alias("hop"))
+        new = (proposed.join(hop, F.col("next") == F.col("via"), "left")
+               .select("customer_id", F.least("next", F.coalesce("hop", "next")).alias("label"),
+                       (F.least("next", F.coalesce("hop", "next")) < F.col("label")).alias("moved")))
         new = new.checkpoint()
         moved = new.filter("moved").count()
         labels = new.select("customer_id", "label")

@@ -51,3 +51,19 @@ def test_groups_match_brute_force(spark):
     got = {r.customer_id: (r.group_id, r.group_size) for r in connected_groups(df).collect()}
     assert got == brute_force(ROWS)
     assert got[3] == (1, 3) and got[8] == (6, 3) and got[4] == (4, 1) and got[9] == (9, 1)
+
+
+def test_long_chain_settles(spark):
+    # Made-up records: customer i shares a legacy id with i+1 when i is even,
+    # and a name and birth date with i+1 when i is odd, forming one chain.
+    rows = []
+    for i in range(1, 41):
+        legacy = f"LGC-{i - i % 2:08d}"
+        name = f"n{i + i % 2}"
+        rows.append((i, legacy, name, "x", D))
+    rows.append((99, "LGC-99999999", "solo", "y", D))
+    df = spark.createDataFrame(rows, "customer_id bigint, external_customer_id string, first_name string, "
+                                     "last_name string, birth_date date")
+    got = {r.customer_id: (r.group_id, r.group_size) for r in connected_groups(df).collect()}
+    assert got == brute_force(rows)
+    assert got[40] == (1, 40) and got[99] == (99, 1)
