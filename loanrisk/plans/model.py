@@ -117,10 +117,11 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
     apps = FE.application_features(labelled, as_of)
     if FE.LABEL not in apps.columns:
         raise ValueError(f"training rows have no '{FE.LABEL}' column; columns are {apps.columns}")
-    split = M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed)
+    # The split is materialised once (cutting its lineage); the checks and the
+    # fit all read the checkpointed rows.
+    split = M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed).checkpoint(eager=True)
     M.warn_split_loans(split)
     _report_missing(split, "training")
-    split = split.checkpoint(eager=True)
     train_rows = split.filter(F.col("split") == "train")
     weights = M.class_weights(train_rows)
     features = vocab.feature_columns()
