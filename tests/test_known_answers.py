@@ -11,6 +11,7 @@ from loanrisk.operators import features as FE
 from loanrisk.operators import model as M
 from loanrisk.operators import views as V
 
+# Nine made-up loan applications for the known-answer checks.
 NINE = [
     # delinquency_id, loan_id, job, gender, birth_date, principal, term, product, default
     (1, 1, "skilled", "male", dt.date(1995, 1, 1), "1000", 12, "car", False),
