@@ -314,7 +314,9 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
     """Score every loan of the book and append dated predictions."""
     model_dir = model_dir or saved_model(spark, folder)
     model, _, _ = load_model(spark, model_dir)
-    run_id = model_runs(spark, model_dir).orderBy(F.col("run_date").desc()).first()["run_id"]
+    # Predictions point to the training run of the model, not to later evaluation runs.
+    run_id = (model_runs(spark, model_dir).filter(F.col("model_name") == MODEL_NAME)
+              .orderBy(F.col("run_date").desc()).first()["run_id"])
     book = portfolio_features(spark, folder, snapshot_date)
     _report_missing(book, "portfolio scoring")
     scored = M.predict(model, book, threshold)
