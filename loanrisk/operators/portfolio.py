@@ -185,3 +185,25 @@ def default_recoveries(loans: DataFrame, payments: DataFrame, delinquencies: Dat
             .select("loan_id", "principal_amount", total.alias("total_paid"),
                     F.when(principal != 0, total.cast("double") / principal.cast("double"))
                     .alias("recovery_rate")))
+
+
+def delinquency_cure_rates(delinquencies: DataFrame) -> DataFrame:
+    """Per month of the later observation: delinquent-to-next transitions and the share cured.
+
+    A transition starts in a delinquent bucket ('30', '60' or '90+') and is
+    cured when the loan's next observation (by as_of_date, then
+    delinquency_id) is 'current' (under 30 days past due).
+    """
+    obs = (distinct_delinquencies(delinquencies)
+           .filter(F.col("days_past_due").isNotNull() & (F.col("days_past_due") >= 0))
+           .select("loan_id", "as_of_date", "delinquency_id",
+                   F.struct(_dpd_bucket(F.col("days_past_due")).alias("bucket"),
+                            F.col("as_of_date").alias("day")).alias("obs")))
+    moves = (consecutive_pairs(obs, "loan_id", "as_of_date", ["delinquency_id"], "obs")
+             .filter(F.col("prev.bucket") != "current"))
+    return (moves.groupBy(payment_month(F.col("cur.day")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_delinquent"),
+                 F.count(F.when(F.col("cur.bucket") == "current", 1)).alias("n_cured"))
+            .select("month", "n_delinquent", "n_cured",
+                    (F.col("n_cured") / F.col("n_delinquent")).alias("cure_rate"))
+            .orderBy("month"))

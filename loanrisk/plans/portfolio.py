@@ -197,3 +197,9 @@ def default_recoveries(spark: SparkSession, folder: str) -> DataFrame:
     """Cash recovered on loans that ever defaulted, as a share of principal."""
     loans, payments, delinquencies = tables(spark, folder, "loans", "payments", "delinquencies")
     return P.default_recoveries(loans, payments, delinquencies)
+
+
+def delinquency_cure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often delinquent loans return to current at their next observation, per month."""
+    (delinquencies,) = tables(spark, folder, "delinquencies")
+    return P.delinquency_cure_rates(delinquencies)

@@ -296,3 +296,16 @@ SELECT l.loan_id, l.principal_amount, CAST(coalesce(p.paid, 0) AS DECIMAL(24,2))
 FROM loans l LEFT JOIN p ON p.loan_id = l.loan_id
 WHERE l.loan_id IN (SELECT loan_id FROM delinquencies WHERE default_flag)
 """
+
+DELINQUENCY_CURE_RATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM delinquencies WHERE days_past_due IS NOT NULL AND days_past_due >= 0),
+b AS (SELECT loan_id, as_of_date, delinquency_id,
+             CASE WHEN days_past_due >= 90 THEN '90+' WHEN days_past_due >= 60 THEN '60'
+                  WHEN days_past_due >= 30 THEN '30' ELSE 'current' END AS bucket FROM d),
+t AS (SELECT lag(bucket) OVER w AS from_bucket, bucket AS to_bucket, as_of_date
+      FROM b WINDOW w AS (PARTITION BY loan_id ORDER BY as_of_date, delinquency_id))
+SELECT CAST(date_trunc('month', as_of_date) AS DATE) AS month, count(*) AS n_delinquent,
+       count(*) FILTER (WHERE to_bucket = 'current') AS n_cured,
+       count(*) FILTER (WHERE to_bucket = 'current') / count(*) AS cure_rate
+FROM t WHERE from_bucket IS NOT NULL AND from_bucket <> 'current' GROUP BY 1
+"""

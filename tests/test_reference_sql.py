@@ -53,6 +53,7 @@ CASES = [
     (PP.credit_report_trends, SP.CREDIT_REPORT_TRENDS_SQL),
     (PP.payments_by_method, SP.PAYMENTS_BY_METHOD_SQL),
     (PP.default_recoveries, SP.DEFAULT_RECOVERIES_SQL),
+    (PP.delinquency_cure_rates, SP.DELINQUENCY_CURE_RATES_SQL),
 ]
 
 
