@@ -1,10 +1,12 @@
 """Portfolio analytics over the analysis frame: rates, buckets and distributions.
 
 Every statistic is an aggregation that Spark combines map-side. Where a job
-needs a handful of scalars first (quantile edges, histogram range, kernel
-bandwidth), it computes them in one aggregation, brings back those few
-numbers and inlines them as literals in the second pass; nothing
-proportional to the data ever reaches the driver.
+needs a handful of scalars first (histogram range, kernel bandwidth,
+quartiles), it computes them first, brings back those few numbers and
+inlines them as literals in the second pass; nothing proportional to the
+data ever reaches the driver. Exact quartiles come from
+:mod:`loanrisk.operators.quantiles`, which never holds a whole group's
+values in one task.
 """
 
 from __future__ import annotations
