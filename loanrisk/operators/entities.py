@@ -6,13 +6,8 @@ birth date are all present and equal. Groups are the connected components
 of these links.
 
 Records are not paired with each other (a popular key would produce a
-quadratic number of pairs). Instead each record points to its match keys,
-giving a bipartite record-key graph, and the smallest customer_id is
-propagated through it: a key takes the smallest label of its records, a
-record the smallest label of its keys, and then the label of its label
-(pointer jumping, so chains shrink by halves), until nothing changes.
-Every round is two map-side-combined aggregations and a join; the labels
-are checkpointed each round so the plan does not grow with the rounds.
+quadratic number of pairs). Each record is linked to the smallest customer_id
+that has its match key, and the components of these links are the groups.
 """
 
 from __future__ import annotations
@@ -21,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.parsing import strip_spaces
-
-MAX_ROUNDS = 100
+from loanrisk.operators.components import component_members
 
 
 def match_keys(customers: DataFrame) -> DataFrame:
@@ -38,33 +32,14 @@ def match_keys(customers: DataFrame) -> DataFrame:
     return by_legacy.unionByName(by_name).filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_groups(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(customers: DataFrame) -> DataFrame:
     """One row per customer: group_id (smallest customer_id of its group) and group_size."""
-    edges = match_keys(customers).checkpoint()
-    labels = customers.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_label, "key")
-                   .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-        proposed = (labels.join(offered, "customer_id", "left")
-                    .select("customer_id", "label",
-                            F.least("label", F.coalesce("offer", "label")).alias("next")))
-        # Pointer jumping: a record also takes its label's own next label, so
-        # long chains shrink by halves instead of one link per round.
-        hop = proposed.select(F.col("customer_id").alias("via"), F.col("next").alias("hop"))
-        new = (proposed.join(hop, F.col("next") == F.col("via"), "left")
-               .select("customer_id", F.least("next", F.coalesce("hop", "next")).alias("label"),
-                       (F.least("next", F.coalesce("hop", "next")) < F.col("label")).alias("moved")))
-        new = new.checkpoint()
-        moved = new.filter("moved").count()
-        labels = new.select("customer_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"customer groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("group_id"),
-                    F.col("group_size").cast("bigint").alias("group_size")))
+    keys = match_keys(customers)
+    shared = (keys.groupBy("key").agg(F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+              .filter("n > 1"))
+    members = component_members(keys.join(shared, "key").select("customer_id", "first_id"))
+    labels = (customers.select("customer_id").distinct()
+              .join(members, F.col("customer_id") == F.col("node"), "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    return labels.join(sizes, "group_id").select("customer_id", "group_id", "group_size")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.operators.entities import connected_groups
 from loanrisk.plans.common import tables
-from loanrisk.session import work_dir
 
 
 def resolve_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Group customer records of the same person (shared legacy id or name and birth date)."""
-    work_dir(spark)  # makes sure a checkpoint folder is set for the rounds
     (customers,) = tables(spark, folder, "customers")
     return connected_groups(customers)

@@ -9,10 +9,11 @@ a fresh temporary folder, which is also registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +56,7 @@ def work_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder on the cluster")
     folder = tempfile.mkdtemp(prefix="loanrisk-")
@@ -66,3 +67,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the working folder."""
     return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the working folder and read it back.
+
+    Cuts the lineage: later steps read the stored rows, from any executor,
+    instead of computing them again.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
