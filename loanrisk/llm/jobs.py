@@ -6,9 +6,11 @@ of this package with its production parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.llm import simhash
+from loanrisk.llm import language_id, ngram_quality, piece_sampling, simhash
 from loanrisk.sources.tables import table_path
 
 
@@ -16,6 +18,30 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled piece ids of every document, and whether they decode to its exact text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return piece_sampling.encode_checked(docs, _vocabulary("piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts, perplexity and verdict of the quality rules for every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    judged = ngram_quality.with_quality(docs, "rules", keep_text=False)
+    first = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select("doc_id", *(f"rules.{c}" for c in (*first, "log_perplexity")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    return language_id.predict_languages(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_components(_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
