@@ -10,9 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.llm import language_id, ngram_quality, piece_sampling, simhash
+from loanrisk.llm import language_id, ngram_quality, piece_sampling, pseudonyms, rule_ensemble, simhash
 from loanrisk.sources.tables import table_path
 
+#: Environment variable with the key of pseudonyms; without it they are linked but not secret.
+PSEUDONYM_KEY = "PSEUDONYM_KEY"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -45,3 +48,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_components(_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+
+
+def documents_with_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format."""
+    return pseudonyms.with_pseudonyms(_table(spark, folder, "documents"), os.environ.get(PSEUDONYM_KEY, "unkeyed"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, by rules learned from four fifths of the labels."""
+    return rule_ensemble.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), threshold=0.3)
