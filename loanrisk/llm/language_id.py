@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.piece_lattice import Lattice, load_pieces, with_mark
+from loanrisk.llm.piece_lattice import load_pieces, with_mark, word_log_probabilities
 from loanrisk.llm.text_batches import WordTable, text_slices
 from loanrisk.llm.text_columns import free_name, with_text_columns
 
@@ -101,9 +101,9 @@ def with_language(docs: DataFrame, model: LanguageModel, into: str, keep_text: b
         if not own.languages or not len(words.codes):
             return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
         letters = _letters(words.distinct)
-        lattice = Lattice(load_pieces(own.model_file), with_mark(letters))
+        chances = word_log_probabilities(load_pieces(own.model_file), with_mark(letters), own.log_p)
         spelt = pc.greater(pc.binary_length(letters), 0).to_numpy(zero_copy_only=False)
-        scores = words.sums(np.where(spelt[:, None], lattice.forward(own.log_p)[lattice.last], 0.0))
+        scores = words.sums(np.where(spelt[:, None], chances, 0.0))
         known = words.sums(spelt.astype(np.int64)) > 0
         best = scores.argmax(axis=1)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
