@@ -10,12 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.llm import language_id, ngram_quality, piece_sampling, pseudonyms, rule_ensemble, simhash
+from loanrisk.llm import language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules
 from loanrisk.sources.tables import table_path
 
 #: Environment variable with the key of pseudonyms; without it they are linked but not secret.
 PSEUDONYM_KEY = "PSEUDONYM_KEY"
 
+#: Curated url rules: verdict, then host with its subdomains and the path below it.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -58,3 +61,13 @@ def documents_with_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality of every document, by rules learned from four fifths of the labels."""
     return rule_ensemble.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), threshold=0.3)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens, one row for each piece."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's url, by curated rules and rules mined from what those decide."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
