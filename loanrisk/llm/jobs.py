@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanrisk.llm import language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules
+from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules
 from loanrisk.sources.tables import table_path
 
 #: Environment variable with the key of pseudonyms; without it they are linked but not secret.
@@ -71,3 +72,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's url, by curated rules and rules mined from what those decide."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    return hash_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
