@@ -15,16 +15,16 @@ words, far above the upper one it is not language.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.text_batches import WordTable, text_slices
+from loanrisk.llm.text_batches import WordTable, sums_between, text_slices
 from loanrisk.llm.text_columns import free_name, with_text_columns
 from loanrisk.llm.text_statistics import REPEAT_FIELDS, repeat_statistics
 from loanrisk.session import materialise
@@ -35,7 +35,7 @@ MIN_WORDS = 50
 #: Widths of the middle half of a language's log perplexities that its band reaches beyond that half.
 BAND_WIDTH = 3.0
 #: Predictions a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 400_000
 
 
 def word_ngrams(word: str, order: int = ORDER) -> list[str]:
@@ -44,19 +44,36 @@ def word_ngrams(word: str, order: int = ORDER) -> list[str]:
     return [padded[i:i + order] for i in range(len(word) + 1)]
 
 
+class WordGrams:
+    """The n-grams of many words at once.
+
+    ``grams[which[offsets[i]:offsets[i + 1]]]`` are those of word ``i``, as ``word_ngrams`` gives them.
+    """
+
+    def __init__(self, words: pa.Array, order: int = ORDER):
+        gap = " " * order
+        line = gap[1:] + gap.join(words.to_pylist()) + " "
+        points = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32)
+        counts = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        self.offsets = np.concatenate(([0], np.cumsum(counts)))
+        starts = np.arange(self.offsets[-1]) + np.repeat(np.arange(len(counts)) * (order - 1), counts)
+        hashed = np.zeros(len(starts), dtype=np.uint64)
+        for k in range(order):
+            hashed = (hashed ^ points[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+            hashed ^= hashed >> np.uint64(29)
+        _, first, self.which = np.unique(hashed, return_index=True, return_inverse=True)
+        self.grams = [line[i:i + order] for i in starts[first].tolist()]
+
+
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """(gram, n): how often each n-gram occurs in the words of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
             words = WordTable(texts)
-            times = np.bincount(words.codes, minlength=len(words.distinct)).tolist()
-            grams: Counter = Counter()
-            for word, n in zip(words.distinct.to_pylist(), times):
-                if n:
-                    for gram in word_ngrams(word, order):
-                        grams[gram] += n
-            yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())],
-                                             ["gram", "n"])
+            found = WordGrams(words.distinct, order)
+            times = np.repeat(np.bincount(words.codes, minlength=len(words.distinct)), np.diff(found.offsets))
+            n = np.bincount(found.which, times, minlength=len(found.grams)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.grams, pa.string()), pa.array(n)], ["gram", "n"]).filter(pa.array(n > 0))
 
     return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "gram string, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")))
@@ -139,15 +156,15 @@ class NgramModel:
                       + self._look_up(level, "context", [e[:-1] for e in ends], 1.0) * chance)
         return np.log(np.maximum(chance, 1e-12))
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
+    def word_scores(self, words: pa.Array) -> np.ndarray:
         """Log probability and number of predicted characters of each word."""
-        grams = [word_ngrams(w, self.order) for w in words]
+        found = WordGrams(words, self.order)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({g for row in grams for g in row if g not in self.known})
+        new = [g for g in found.grams if g not in self.known]
         self.known.update(zip(new, self.log_probabilities(new).tolist()))
-        known = self.known.__getitem__
-        return np.array([(sum(map(known, row)), len(row)) for row in grams], dtype=np.float64).reshape(-1, 2)
+        each = np.array([self.known[g] for g in found.grams])
+        return np.stack([sums_between(each[found.which], found.offsets), np.diff(found.offsets)], axis=1)
 
 
 def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -171,7 +188,7 @@ def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: flo
 
     def work_out(texts: pa.Array) -> dict:
         words = WordTable(texts)
-        found = words.sums(model.value.word_scores(words.distinct.to_pylist())) if len(words.codes) else np.zeros((len(texts), 2))
+        found = words.sums(model.value.word_scores(words.distinct)) if len(words.codes) else np.zeros((len(texts), 2))
         return repeat_statistics(texts, words) | {"log_perplexity": -found[:, 0] / np.maximum(found[:, 1], 1)}
 
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")

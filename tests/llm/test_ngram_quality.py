@@ -38,6 +38,14 @@ def test_many_distinct_words_take_the_other_numbering():
     assert ts.words_in_repeated_windows(codes, 9) == ts.words_in_repeated_windows(codes, 1 << 22) == 6
 
 
+def test_ngrams_of_many_words_match_those_of_each():
+    words = ["a", "the", "ñandú🙂", "the" * 50, "x"]
+    found = nq.WordGrams(pa.array(words))
+    grams = [found.grams[i] for i in found.which]
+    assert [grams[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:])] == [nq.word_ngrams(w) for w in words]
+    assert nq.WordGrams(pa.array([], pa.string())).grams == []
+
+
 def test_model_matches_the_formulas(spark):
     text = "the then there other others this that these those hat heat tea eat ate the the then"
     docs = spark.createDataFrame([(text,), (None,), ("",)], "text string")
@@ -62,7 +70,7 @@ def test_model_matches_the_formulas(spark):
 
     for word in ("the", "heat", "zebra", "eat"):
         expected = sum(math.log(chance(g)) for g in nq.word_ngrams(word))
-        assert model.word_scores([word])[0] == pytest.approx([expected, len(word) + 1], rel=1e-4)
+        assert model.word_scores(pa.array([word]))[0] == pytest.approx([expected, len(word) + 1], rel=1e-4)
     after_t = sum(math.exp(model.log_probabilities(["   t" + c])[0]) for c in levels[1])
     assert after_t == pytest.approx(1, abs=0.05)
 
