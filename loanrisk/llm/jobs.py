@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules
+from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules, warc
 from loanrisk.sources.tables import table_path
 
 #: Environment variable with the key of pseudonyms; without it they are linked but not secret.
@@ -25,7 +25,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -33,7 +33,7 @@ def _vocabulary(name: str) -> str:
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled piece ids of every document, and whether they decode to its exact text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return piece_sampling.encode_checked(docs, _vocabulary("piece_bpe_32k.model"))
+    return piece_sampling.encode_checked(docs, vocabulary("piece_bpe_32k.model"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from learning."""
-    return language_id.predict_languages(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return language_id.predict_languages(_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens, one row for each piece."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one, by cosine."""
     return hash_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, in the order of its url's capture history."""
+    return warc.archive_pages(_table(spark, folder, "pages"))

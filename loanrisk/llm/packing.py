@@ -222,8 +222,7 @@ def pack_documents(docs: DataFrame, rank_file: str, limits: Limits = Limits(), k
         key_type = None
 
         def rows(pieces: list[Piece]) -> pa.RecordBatch:
-            columns = {
-                key: pa.array([p.example.key for p in pieces], key_type),
+            numbers = {
                 "start": [p.start for p in pieces],
                 "length": [len(p.ids) for p in pieces],
                 "ids_crc32": [zlib.crc32(p.ids.astype("<u4").tobytes()) for p in pieces],
@@ -231,6 +230,8 @@ def pack_documents(docs: DataFrame, rank_file: str, limits: Limits = Limits(), k
                 "sequence_id": [base + p.sequence for p in pieces],
                 "offset": [p.offset for p in pieces],
             }
+            columns = {key: pa.array([p.example.key for p in pieces], key_type)}
+            columns |= {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
             if with_ids:
                 columns["ids"] = pa.array([p.ids.astype(np.int32) for p in pieces], pa.list_(pa.int32()))
             return pa.RecordBatch.from_pydict(columns)

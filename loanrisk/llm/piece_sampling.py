@@ -25,7 +25,7 @@ from loanrisk.llm.piece_lattice import Lattice, Pieces, load_pieces, with_mark
 from loanrisk.llm.text_batches import text_slices
 
 #: Bytes of text encoded at once.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 4 << 20
 
 
 def rank_weights(pieces: Pieces, sharpness: float) -> np.ndarray:
