@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.text_batches import text_slices
+from loanrisk.llm.piece_lattice import with_mark
+from loanrisk.llm.text_batches import text_slices, utf8_bytes
 
 #: The pre-tokenising pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,8 +39,6 @@ END_OF_TEXT = "<|endoftext|>"
 SEPARATOR = 0
 #: Examples among which the next one is chosen.
 POOL = 256
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
 
 
 @dataclass(frozen=True)
@@ -69,42 +68,44 @@ class WordTokenizer:
 
     def __init__(self, rank_file: str):
         self.encoding = load_tokenizer(rank_file)
-        self.known: dict[str, np.ndarray] = {}
+        self.token_bytes = np.array([len(self.encoding.decode_single_token_bytes(i)) for i in range(self.encoding.n_vocab)])
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode(text, allowed_special="all"), dtype=np.uint32)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words with a space before each, where each word's ids start and the last one's end)."""
+        raw, offsets = utf8_bytes(with_mark(words))
+        ids = self._encode(raw.tobytes().decode())
+        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right")
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
         bounds, codes = bounds - bounds[0], coded.indices.to_numpy(zero_copy_only=False)
-        words = coded.dictionary.to_pylist()
-        odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words], dtype=bool)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._encode(" " + word)
-        of_word = [self.known[w] for w in words]
-        flat = np.concatenate(of_word) if of_word else np.zeros(0, np.uint32)
-        sizes = np.array([len(x) for x in of_word], dtype=np.int64)
-        starts = np.cumsum(sizes) - sizes
+        words = coded.dictionary
+        plain = pc.and_(pc.equal(words, pc.utf8_trim_whitespace(words)), pc.greater(pc.binary_length(words), 0))
+        ids, ends = self._encode_words(words.filter(plain))
+        plain = plain.to_numpy(zero_copy_only=False)
+        number = np.cumsum(plain) - 1
+        starts, sizes = ends[number], np.where(plain, np.diff(ends, append=0)[number], 0)
+        whole = np.append(~plain[codes], True).cumsum()
         out = []
-        for i, text in enumerate(texts.to_pylist()):
-            own = codes[bounds[i]:bounds[i + 1]]
-            if odd[own].any():
+        for text, a, b in zip(texts.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+            if whole[b - 1] > (whole[a - 1] if a else 0):
                 out.append(self._encode(text))
                 continue
-            first, rest = self._encode(text[:text.find(" ")] if len(own) > 1 else text), own[1:]
+            first, rest = self._encode(text[:text.find(" ")] if b - a > 1 else text), codes[a + 1:b]
             n = sizes[rest]
-            before = np.cumsum(n) - n
-            at = np.repeat(starts[rest] - before, n) + np.arange(int(n.sum()))
-            out.append(np.concatenate((first, flat[at])))
+            shift = starts[rest] - np.cumsum(n) + n
+            at = np.repeat(shift, n)
+            at += np.arange(len(at))
+            out.append(np.concatenate((first, ids[at])))
         return out
 
 
-@dataclass
+@dataclass(eq=False)
 class Example:
     """Tokens ``start`` onwards of a document that still need a place."""
     key: object
@@ -113,7 +114,7 @@ class Example:
     start: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Piece:
     """A document's tokens from ``start`` on that stand in a sequence from ``offset`` on."""
     example: Example

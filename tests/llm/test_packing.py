@@ -53,6 +53,13 @@ def test_pieces_cover_documents_within_limits(spark, limits):
         assert total <= limits.tokens and len(pieces) <= limits.segments and total - ends <= limits.loss_tokens
 
 
+def test_repeated_keys_are_packed_each(spark):
+    docs = spark.createDataFrame([(7, "some words " * n) for n in (3, 90, 90, 200, 5) * 80], "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, RANKS, packing.Limits(100)).collect()
+    assert sum(r.length for r in rows) == sum(r.doc_tokens for r in rows if r.start == 0)
+    assert sum(r.start == 0 for r in rows) == 400
+
+
 def test_little_padding_and_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     used, n = packing.pack_documents(docs, RANKS).selectExpr("sum(length)", "count(distinct sequence_id)").first()
