@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import age_from_birth_date
@@ -26,9 +27,6 @@ CATEGORY_COLUMNS = ("job", "product_type")
 NUMERIC_FEATURES = ("principal_amount", "term_months", "age", "gender_numeric")
 KEYS = ("delinquency_id", "loan_id")
 LABEL = "target"
-# A vocabulary becomes one column per value; beyond this the job stops
-# rather than silently dropping categories.
-MAX_VOCABULARY = 5_000
 
 
 @dataclass(frozen=True)
@@ -81,23 +79,29 @@ class Vocabulary:
         return Vocabulary(values)
 
 
+def category_values(frame: DataFrame) -> DataFrame:
+    """(source_column, value): the distinct non-NULL values of the category columns."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("source_column"), F.col(c).alias("value"))
+                                for c in CATEGORY_COLUMNS])).alias("pair")
+    return frame.select(pairs).select("pair.*").filter(F.col("value").isNotNull()).distinct()
+
+
+def vocabulary_rows(frame: DataFrame) -> DataFrame:
+    """The vocabulary as reported: one row per (source_column, value), numbered by code point."""
+    order = Window.partitionBy("source_column").orderBy("value")
+    position = (F.row_number().over(order) - 1).alias("position")
+    return category_values(frame).select("source_column", "value", position).select(
+        "*", (F.col("position") == 0).alias("is_baseline"),
+        F.when(F.col("position") > 0, F.concat_ws("_", "source_column", "value")).alias("dummy_column"))
+
+
 def fit_vocabulary(frame: DataFrame) -> Vocabulary:
     """Distinct non-NULL values per category column, sorted by code point.
 
-    The distinct values are computed in Spark (one aggregation); only the
-    vocabulary itself, checked against :data:`MAX_VOCABULARY`, reaches the driver.
+    A model has a feature for each of them, so they are kept with it on the driver.
     """
-    parts = [frame.select(F.lit(c).alias("source_column"), F.col(c).alias("value"))
-             .filter(F.col("value").isNotNull()) for c in CATEGORY_COLUMNS]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    distinct = union.distinct()
-    size = distinct.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"category vocabulary has {size} values, more than {MAX_VOCABULARY}")
     values: dict[str, list[str]] = {c: [] for c in CATEGORY_COLUMNS}
-    for r in distinct.collect():
+    for r in category_values(frame).collect():
         values[r["source_column"]].append(r["value"])
     return Vocabulary({c: sorted(v) for c, v in values.items()})
 
@@ -136,16 +140,20 @@ MODEL_NUMERIC_INPUTS = {"principal_amount": "__principal_amount", "term_months":
                         "age": "__age"}
 
 
-def model_encoder(vocab: Vocabulary) -> SQLTransformer:
-    """Encoder stage of the model pipeline: keeps every input column and adds the
-    numeric inputs as doubles (for the imputer), the gender flag and the dummies."""
-    names = vocab.dummy_names()
+def model_encoder(vocab: Vocabulary) -> list[Transformer]:
+    """Encoder stages of the model pipeline.
+
+    They keep every input column and add the numeric inputs as doubles (for the
+    imputer), the gender flag, and ``categories``: a sparse 0/1 vector with a
+    place for each dummy column, so its cost does not depend on their number.
+    """
+    tokens = ", ".join(f"'{c}_' || {c}" for c in CATEGORY_COLUMNS)
     cols = ["*", *[f"CAST({src} AS DOUBLE) AS {dst}" for src, dst in MODEL_NUMERIC_INPUTS.items()],
-            "CAST(gender <=> 'male' AS INT) AS gender_numeric"]
-    for column in CATEGORY_COLUMNS:
-        for value, name in zip(vocab.values.get(column, [])[1:], names[column]):
-            cols.append(f"CAST({_ident(column)} <=> {_sql_string(value)} AS INT) AS {_ident(name)}")
-    return SQLTransformer(statement="SELECT " + ", ".join(cols) + " FROM __THIS__")
+            "CAST(gender <=> 'male' AS INT) AS gender_numeric", f"array_compact(array({tokens})) AS __categories"]
+    places = [f"{c}_{value}" for c in CATEGORY_COLUMNS for value in vocab.values.get(c, [])[1:]]
+    # An empty vocabulary is refused by the stage; a place that no row fills stands for it.
+    dummies = CountVectorizerModel.from_vocabulary(places or [""], inputCol="__categories", outputCol="categories", binary=True)
+    return [SQLTransformer(statement="SELECT " + ", ".join(cols) + " FROM __THIS__"), dummies]
 
 
 def labelled_rows(frame: DataFrame) -> DataFrame:
@@ -170,12 +178,6 @@ def training_set(frame: DataFrame, vocab: Vocabulary, as_of: dt.date) -> DataFra
         *KEYS, *NUMERIC_FEATURES, LABEL, *vocab.feature_columns()[len(NUMERIC_FEATURES):])
 
 
-def vocabulary_rows(vocab: Vocabulary, spark) -> DataFrame:
-    """The vocabulary as reported: one row per (source_column, value)."""
-    return vocab.to_frame(spark).select("source_column", "value", "position", "is_baseline",
-                                        "dummy_column")
-
-
 def align_columns(df: DataFrame, model_columns: list[str]) -> DataFrame:
     """Exactly the model's columns, in order: missing ones and NULLs become 0, extras are dropped."""
     return df.select(*[(F.coalesce(F.col(f"`{c}`"), F.lit(0)) if c in df.columns else F.lit(0)).alias(c)

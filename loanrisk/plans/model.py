@@ -25,8 +25,8 @@ from loanrisk.operators.requests import distinct_requests
 from loanrisk.operators.requests import validate_requests as validate
 from loanrisk.plans.common import AS_OF, log, read_analysis_frame, tables
 from loanrisk.schemas import TABLES
-from loanrisk.session import new_run_dir, work_dir
-from loanrisk.sources.tables import read_written, write_table
+from loanrisk.session import materialise, new_run_dir, work_dir
+from loanrisk.sources.tables import append_new, read_if_there, read_written, table_path, write_table
 
 MODEL_NAME = "default_random_forest"
 MODEL_VERSION = "1"
@@ -42,8 +42,7 @@ def labelled_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Category vocabulary of job and product type; position 0 is the all-zeros baseline."""
-    vocab = FE.fit_vocabulary(labelled_frame(spark, folder))
-    return FE.vocabulary_rows(vocab, spark)
+    return FE.vocabulary_rows(labelled_frame(spark, folder))
 
 
 def build_training_set(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -79,7 +78,7 @@ def _training_rows(spark: SparkSession, folder: str, as_of: dt.date) -> tuple[Da
 def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42,
                      as_of: dt.date = AS_OF) -> DataFrame:
     """Train/test assignment with exact per-class test quotas."""
-    rows, _ = _training_rows(spark, folder, as_of)
+    rows = FE.application_features(labelled_frame(spark, folder), as_of)
     split = M.stratified_split(rows, "delinquency_id", "target", test_size, seed)
     M.warn_split_loans(split)
     return split.select("delinquency_id", "target", "split")
@@ -87,8 +86,7 @@ def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, s
 
 def class_weights(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Balanced class weights from the training side of the split."""
-    rows, _ = _training_rows(spark, folder, as_of)
-    split = M.stratified_split(rows)
+    split = M.stratified_split(FE.application_features(labelled_frame(spark, folder), as_of))
     return M.class_weights(split.filter(F.col("split") == "train")).orderBy("target")
 
 
@@ -112,23 +110,24 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
     Returns the test metrics as (metric, class, value) rows.
     """
     forest = {**FOREST, **(forest or {})}
-    labelled = FE.labelled_rows(read_analysis_frame(spark, folder))
-    vocab = FE.fit_vocabulary(labelled)
-    apps = FE.application_features(labelled, as_of)
-    if FE.LABEL not in apps.columns:
-        raise ValueError(f"training rows have no '{FE.LABEL}' column; columns are {apps.columns}")
-    # The split is materialised once (cutting its lineage); the checks and the
-    # fit all read the checkpointed rows.
-    split = M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed).checkpoint(eager=True)
+    # The declared schema would read a missing column as NULLs, so the stored table is asked.
+    stored = spark.read.parquet(table_path(folder, "delinquencies")).columns
+    if "default_flag" not in stored:
+        raise ValueError(f"the target column default_flag is missing from delinquencies; its columns are {stored}")
+    # The joined rows and their split are stored once; the vocabulary, the checks and the fit all read them.
+    apps = materialise(FE.application_features(labelled_frame(spark, folder), as_of), "training_rows")
+    if apps.isEmpty():
+        raise ValueError("no observation has a default_flag to learn from")
+    vocab = FE.fit_vocabulary(apps)
+    split = materialise(M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed), "training_split")
     M.warn_split_loans(split)
     _report_missing(split, "training")
     train_rows = split.filter(F.col("split") == "train")
     weights = M.class_weights(train_rows)
     features = vocab.feature_columns()
-    numeric = list(FE.MODEL_NUMERIC_INPUTS)
-    inputs = [f"f_{c}" if c in numeric else c for c in features]
-    model = M.fit_pipeline([FE.model_encoder(vocab), M.median_imputer(FE.MODEL_NUMERIC_INPUTS)],
-                           M.with_weights(train_rows, weights), inputs,
+    inputs = [*(f"f_{c}" for c in FE.MODEL_NUMERIC_INPUTS), "gender_numeric", "categories"]
+    model = M.fit_pipeline([*FE.model_encoder(vocab), M.median_imputer(FE.MODEL_NUMERIC_INPUTS)],
+                           M.with_weights(train_rows, weights), inputs, len(features),
                            **{k: forest[k] for k in ("num_trees", "max_depth", "max_bins", "seed")})
     save_model(spark, model, vocab, features, model_dir)
     scored = M.predict(model, split.filter(F.col("split") == "test")).select(
@@ -200,12 +199,11 @@ def registry_dir(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> tu
 
 def _latest_registered(spark: SparkSession, registry: str) -> str | None:
     """Artifact folder of the newest training run logged under ``registry``, if any."""
-    try:
-        runs = spark.read.schema(TABLES["model_runs"].schema).parquet(f"{registry}/*/model_runs")
-        latest = (runs.filter(F.col("model_name") == MODEL_NAME)
-                  .orderBy(F.col("run_date").desc()).select("artifact_path").first())
-    except Exception:
+    runs = read_if_there(spark, f"{registry}/*/model_runs", schema=TABLES["model_runs"].schema)
+    if runs is None:
         return None
+    latest = (runs.filter(F.col("model_name") == MODEL_NAME)
+              .orderBy(F.col("run_date").desc()).select("artifact_path").first())
     return latest["artifact_path"] if latest else None
 
 
@@ -220,11 +218,6 @@ def saved_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> str
     if key in _CACHE:
         return _CACHE[key]
     model_dir = _latest_registered(spark, registry)
-    if model_dir is not None:
-        try:
-            load_model(spark, model_dir)
-        except Exception:
-            model_dir = None
     if model_dir is None:
         model_dir = f"{registry}/{uuid.uuid4().hex[:12]}"
         train(spark, folder, model_dir, as_of)
@@ -327,20 +320,16 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
         (F.col("probability_default") > threshold).alias("predicted_label"),
         F.lit(None).cast("string").alias("explain_json"))
     out_dir = out_dir or new_run_dir(spark, "predictions")
-    staged = rows.select(F.expr("uuid()").alias("prediction_id"), "*",
-                         F.current_timestamp().alias("created_at")).select(*TABLES["predictions"].columns)
-    # Stage the new rows, check them against the predictions table's rules, then append.
-    staging = new_run_dir(spark, "staged_predictions")
-    write_table(staged, staging, "predictions")
-    staged = read_written(spark, staging, "predictions")
+    staged = materialise(rows.select(F.expr("uuid()").alias("prediction_id"), "*", F.current_timestamp().alias("created_at"))
+                         .select(*TABLES["predictions"].columns), "staged_predictions")
+    # The new rows are checked against the predictions table's rules before anything is appended.
     (loans,) = tables(spark, folder, "loans")
-    bad = (I.row_violations(staged, TABLES["predictions"]).count()
-           + I.orphans({"predictions": staged, "loans": loans}, TABLES["predictions"]).count())
+    frames = {"predictions": staged, "loans": loans, "model_runs": model_runs(spark, model_dir)}
+    bad = (I.row_violations(staged, TABLES["predictions"]).count() + I.orphans(frames, TABLES["predictions"]).count())
     if bad:
         raise I.IntegrityError(f"{bad} prediction rows break the predictions table's rules")
-    write_table(staged, out_dir, "predictions", mode="append")
-    return read_written(spark, out_dir, "predictions").select(
-        "loan_id", "run_id", "snapshot_date", "probability", "threshold", "predicted_label", "explain_json")
+    append_new(spark, staged, out_dir, "predictions", ("run_id", "loan_id", "snapshot_date"))
+    return staged.select("loan_id", "run_id", "snapshot_date", "probability", "threshold", "predicted_label", "explain_json")
 
 
 def feature_snapshot(spark: SparkSession, folder: str, snapshot_date: dt.date = AS_OF,
@@ -352,8 +341,7 @@ def feature_snapshot(spark: SparkSession, folder: str, snapshot_date: dt.date =
     doc = F.to_json(F.struct(*[F.col(f"`{c}`") for c in features]), {"ignoreNullFields": "false"})
     snap = per_loan.select("loan_id", F.lit(snapshot_date).alias("snapshot_date"), doc.alias("feature_json"))
     out_dir = out_dir or new_run_dir(spark, "feature_store")
-    store = snap.select(F.expr("uuid()").alias("feature_id"), "loan_id", "snapshot_date", "feature_json",
-                        F.current_timestamp().alias("created_at"))
-    write_table(store, out_dir, "feature_store", mode="append", partition_by=["snapshot_date"])
-    return (read_written(spark, out_dir, "feature_store")
-            .select("loan_id", F.col("snapshot_date").cast("date").alias("snapshot_date"), "feature_json"))
+    store = materialise(snap.select(F.expr("uuid()").alias("feature_id"), "loan_id", "snapshot_date", "feature_json",
+                                    F.current_timestamp().alias("created_at")), "staged_features")
+    append_new(spark, store, out_dir, "feature_store", ("loan_id", "snapshot_date"), partition_by=["snapshot_date"])
+    return store.select("loan_id", "snapshot_date", "feature_json")

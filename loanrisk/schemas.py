@@ -166,7 +166,7 @@ TABLES: dict[str, TableRules] = {
     "predictions": TableRules(
         "predictions", PREDICTIONS,
         required=("prediction_id", "snapshot_date", "probability", "created_at"),
-        references=(Reference("loan_id", "loans", "loan_id"),)),
+        references=(Reference("run_id", "model_runs", "run_id"), Reference("loan_id", "loans", "loan_id"))),
     "feature_store": TableRules(
         "feature_store", FEATURE_STORE,
         required=("feature_id", "loan_id", "snapshot_date", "created_at"),

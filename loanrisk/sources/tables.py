@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,26 @@ def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_there(spark: SparkSession, *paths: str, schema=None, base: str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``paths``, or None if nothing is stored there; any other error is raised."""
+    reader = spark.read.option("basePath", base) if base else spark.read
+    try:
+        return (reader.schema(schema) if schema is not None else reader).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def append_new(spark: SparkSession, rows: DataFrame, folder: str, name: str, identity: Iterable[str],
+               partition_by: Iterable[str] | None = None) -> None:
+    """Append the rows whose ``identity`` columns the stored table does not hold yet, so a rerun stores nothing twice."""
+    stored = read_if_there(spark, table_path(folder, name), schema=rows.schema)
+    if stored is not None:
+        rows = rows.join(stored.select(*identity).distinct(), list(identity), "left_anti").select(*rows.columns)
+    write_table(rows, folder, name, mode="append", partition_by=partition_by)
+
+
 # Values a column takes when a writer omits it (an explicit NULL stays NULL).
 COLUMN_DEFAULTS = {
     "outstanding_balance": "0.00",

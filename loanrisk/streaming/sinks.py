@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.sources.tables import read_if_there
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt, then record the commit."""
@@ -33,12 +35,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The rows of every committed batch under ``path`` (with ``batch_id``); empty if none."""
-    try:
-        commits = spark.read.parquet(f"{path}/_commits")
-        data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception:
+    commits = read_if_there(spark, f"{path}/_commits")
+    data = read_if_there(spark, f"{path}/batch_id=*", base=path)
+    if commits is None or data is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no batch was committed under {path}")
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     # One committed attempt per batch; the commit log has one row per batch run.
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
