@@ -82,6 +82,10 @@ LOAN_CHANGES = _struct(
     ("interest_rate", RATE), ("last_payment_date", T.DateType()),
     ("next_payment_due_date", T.DateType()))
 
+PAYMENT_SCHEDULE = _struct(
+    ("instalment_id", T.LongType()), ("loan_id", T.LongType()), ("due_date", T.DateType()),
+    ("amount_due", MONEY), ("created_at", T.TimestampType()))
+
 PREDICTIONS = _struct(
     ("prediction_id", T.StringType()), ("run_id", T.StringType()), ("loan_id", T.LongType()),
     ("snapshot_date", T.DateType()), ("probability", PROBABILITY), ("threshold", PROBABILITY),
@@ -185,6 +189,7 @@ RAW = {
     "loan_applications": LOAN_APPLICATIONS,
     "score_requests": SCORE_REQUESTS,
     "loan_changes": LOAN_CHANGES,
+    "payment_schedule": PAYMENT_SCHEDULE,
 }
 
 
