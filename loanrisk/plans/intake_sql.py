@@ -50,3 +50,16 @@ SELECT source_file, reason, count(*) AS n_rejected,
        (SELECT count(*) FROM c c2 WHERE c2.source_file = c.source_file) AS n_rows
 FROM c WHERE reason IS NOT NULL GROUP BY source_file, reason
 """
+
+UNPARSABLE_INTAKE_VALUES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM loan_applications),
+v AS (SELECT application_id, 'Age' AS column_name, Age AS bad_value FROM r UNION ALL SELECT application_id, 'LoanDuration', LoanDuration FROM r
+      UNION ALL SELECT application_id, 'LoanAmount', LoanAmount FROM r),
+t AS (SELECT *, regexp_full_match(trim(bad_value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AS is_number, TRY_CAST(trim(bad_value) AS DECIMAL(38,10)) AS d FROM v
+      WHERE bad_value IS NOT NULL AND trim(bad_value) NOT IN ('', 'NA', 'N/A', 'NaN', 'None', 'null', 'NULL', 'nan')),
+c AS (SELECT *, CASE WHEN NOT is_number THEN 'unparsable'
+                     WHEN column_name = 'LoanAmount' THEN CASE WHEN d IS NULL OR abs(round(d, 2)) >= 1000000000000 THEN 'overflow' END
+                     WHEN d <> floor(d) THEN 'unparsable'
+                     WHEN d IS NULL OR d NOT BETWEEN -2147483648 AND 2147483647 THEN 'overflow' END AS reason FROM t)
+SELECT application_id, column_name, bad_value, reason FROM c WHERE reason IS NOT NULL
+"""
