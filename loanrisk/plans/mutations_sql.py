@@ -56,3 +56,30 @@ r(customer_id, reach) AS (
 g AS (SELECT customer_id, min(reach) AS group_id FROM r GROUP BY customer_id)
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
 """
+
+_CUSTOMER_CHANGES = """
+WITH latest AS (SELECT * FROM customer_changes SEMI JOIN customers USING (customer_id) WHERE op IN ('U', 'D')
+                QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1)
+"""
+
+APPLY_CUSTOMER_CHANGES_SQL = _CUSTOMER_CHANGES + """
+SELECT c.customer_id, external_customer_id, first_name,
+       CASE WHEN op = 'U' THEN n.last_name ELSE c.last_name END AS last_name, birth_date, gender,
+       CASE WHEN op = 'U' THEN n.job ELSE c.job END AS job, CASE WHEN op = 'U' THEN n.zip_code ELSE c.zip_code END AS zip_code,
+       CASE WHEN op = 'U' THEN n.region ELSE c.region END AS region, created_at,
+       CASE WHEN op = 'U' THEN TIMESTAMPTZ '2025-06-30 00:00:00+00' ELSE updated_at END AS updated_at
+FROM customers c LEFT JOIN latest n USING (customer_id) WHERE op IS DISTINCT FROM 'D'
+"""
+
+ERASE_CUSTOMERS_SQL = _CUSTOMER_CHANGES + """,
+gone AS (SELECT customer_id FROM latest WHERE op = 'D'),
+a AS (SELECT account_id, customer_id FROM accounts JOIN gone USING (customer_id)),
+l AS (SELECT loan_id, customer_id FROM loans JOIN a USING (account_id))
+SELECT 'customers' AS table_name, customer_id AS row_key, customer_id, 'removed' AS action FROM gone
+UNION SELECT 'accounts', account_id, customer_id, 'removed' FROM a
+UNION SELECT 'credit_history', credit_history_id, customer_id, 'removed' FROM credit_history JOIN gone USING (customer_id)
+UNION SELECT 'loans', loan_id, customer_id, 'removed' FROM l
+UNION SELECT 'payments', payment_id, customer_id, 'removed' FROM payments JOIN l USING (loan_id)
+UNION SELECT 'delinquencies', delinquency_id, customer_id, 'removed' FROM delinquencies JOIN l USING (loan_id)
+UNION SELECT 'predictions', prediction_id, customer_id, 'detached' FROM predictions JOIN l USING (loan_id)
+"""

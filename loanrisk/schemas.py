@@ -82,6 +82,11 @@ LOAN_CHANGES = _struct(
     ("interest_rate", RATE), ("last_payment_date", T.DateType()),
     ("next_payment_due_date", T.DateType()))
 
+CUSTOMER_CHANGES = _struct(
+    ("change_id", T.LongType()), ("customer_id", T.LongType()), ("changed_at", T.TimestampType()),
+    ("op", T.StringType()), ("last_name", T.StringType()), ("job", T.StringType()),
+    ("zip_code", T.StringType()), ("region", T.StringType()))
+
 PAYMENT_SCHEDULE = _struct(
     ("instalment_id", T.LongType()), ("loan_id", T.LongType()), ("due_date", T.DateType()),
     ("amount_due", MONEY), ("created_at", T.TimestampType()))
@@ -189,6 +194,7 @@ RAW = {
     "loan_applications": LOAN_APPLICATIONS,
     "score_requests": SCORE_REQUESTS,
     "loan_changes": LOAN_CHANGES,
+    "customer_changes": CUSTOMER_CHANGES,
     "payment_schedule": PAYMENT_SCHEDULE,
 }
 

@@ -73,6 +73,16 @@ def append_new(spark: SparkSession, rows: DataFrame, folder: str, name: str, ide
     write_table(rows, folder, name, mode="append", partition_by=partition_by)
 
 
+def publish(spark: SparkSession, folder: str) -> None:
+    """Mark the tables in ``folder`` as one complete version; called after the last of them is written."""
+    spark.range(1).select(F.current_timestamp().alias("published_at")).write.parquet(table_path(folder, "published"))
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a complete version. Readers take the newest folder for which this is true."""
+    return read_if_there(spark, table_path(folder, "published")) is not None
+
+
 # Values a column takes when a writer omits it (an explicit NULL stays NULL).
 COLUMN_DEFAULTS = {
     "outstanding_balance": "0.00",
