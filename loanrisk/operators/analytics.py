@@ -139,80 +139,65 @@ def histogram(frame: DataFrame, value: str = "principal_amount", bins: int = 50)
             .orderBy("bin"))
 
 
-def _kde(values: DataFrame, params: dict, points: int, scale_to_bins: int | None,
-         label: Column | None = None) -> DataFrame:
-    """Gaussian kernel density on a grid, from (x, weight) pairs of distinct values."""
-    n, h, start, stop = params["n"], params["h"], params["start"], params["stop"]
-    step = (stop - start) / (points - 1)
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    if scale_to_bins:
-        norm *= n * (params["hi"] - params["lo"]) / scale_to_bins
-    j = F.col("point")
-    t = F.lit(start) + j.cast("double") * F.lit(step)
-    z = (F.col("x") - t) / F.lit(h)
-    contrib = F.col("w") * F.exp(-(z * z) / 2)
-    grouping = [j] if label is None else [label, j]
-    return (values.select(*([label] if label is not None else []), "x", "w",
-                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .groupBy(*grouping)
-            .agg((F.sum(contrib) * F.lit(norm)).alias("density"))
-            .select(*grouping, t.alias("x"), "density"))
-
-
-def _kde_params(stats_row, widen: float) -> dict | None:
+def _kde(values: DataFrame, params: dict, points: int) -> DataFrame:
+    """(cls, point, x, density): Gaussian kernel density per class, from (cls, x, w) of distinct values.
+
+    ``params`` has the kernel of each class. Every grid point is one sum, so a
+    value is read once and no row is multiplied.
+    """
+    def of_class(name: str) -> Column:
+        found = F.lit(None).cast("double")
+        for cls, p in params.items():
+            found = F.when(F.col("cls").eqNullSafe(F.lit(cls)), F.lit(float(p[name]))).otherwise(found)
+        return found
+
+    known = values.select("cls", "x", "w", *[of_class(n).alias(n) for n in ("start", "step", "h")]).filter(F.col("h").isNotNull())
+
+    def term(j: int) -> Column:
+        z = (F.col("x") - (F.col("start") + j * F.col("step"))) / F.col("h")
+        return F.sum(F.col("w") * F.exp(-(z * z) / 2))
+
+    summed = known.groupBy("cls").agg(F.array(*[term(j) for j in range(points)]).alias("sums"))
+    return (summed.select("cls", F.posexplode("sums").alias("point", "total"))
+            .select("cls", "point", (of_class("start") + F.col("point") * of_class("step")).alias("x"),
+                    (F.col("total") * of_class("norm")).alias("density")))
+
+
+def _kde_params(stats_row, widen: float, points: int, scale_to_bins: int | None = None) -> dict | None:
     n, s = stats_row["n"], stats_row["s"]
     if n is None or n < 2 or s is None or s == 0 or math.isnan(s):
         return None
     h = s * n ** (-1 / 5)
     lo, hi = float(stats_row["lo"]), float(stats_row["hi"])
-    return {"n": n, "h": h, "lo": lo, "hi": hi, "start": lo - widen * h, "stop": hi + widen * h}
+    area = n * (hi - lo) / scale_to_bins if scale_to_bins else 1.0
+    start, stop = lo - widen * h, hi + widen * h
+    return {"h": h, "start": start, "step": (stop - start) / (points - 1), "norm": area / (n * h * math.sqrt(2 * math.pi))}
 
 
 def density_curve(frame: DataFrame, value: str = "principal_amount", points: int = 200,
                   bins: int = 50) -> DataFrame:
     """Kernel density of ``value`` on ``points`` points over [min, max], scaled to bin counts.
 
-    Bandwidth is Scott's rule, s * n^(-1/5). Values are first reduced to
-    (distinct value, count) pairs, then each pair contributes to every grid
-    point in a generated column that is summed per point; the work is
-    distinct values x points and runs map-side.
+    Bandwidth is Scott's rule, s * n^(-1/5).
     """
-    x = F.col(value).cast("double")
-    data = frame.select(x.alias("x")).filter(F.col("x").isNotNull())
-    stats = data.agg(F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
-                     F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    params = _kde_params(stats, widen=0.0)
-    schema = "point int, x double, density double"
-    if params is None:
-        return frame.sparkSession.createDataFrame([], schema)
-    values = data.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    return _kde(values, params, points, bins).select("point", "x", "density").orderBy("point")
+    data = frame.select(F.lit(0).alias("cls"), F.col(value).cast("double").alias("x"))
+    return _density(data, points, 0.0, bins).drop("cls").orderBy("point")
+
+
+def _density(data: DataFrame, points: int, widen: float, scale_to_bins: int | None = None) -> DataFrame:
+    """(cls, point, x, density) of rows (cls, x), reduced to distinct values first."""
+    data = data.filter(F.col("x").isNotNull() & F.col("cls").isNotNull())
+    stats = data.groupBy("cls").agg(F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
+                                    F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+    params = {row["cls"]: p for row in stats if (p := _kde_params(row, widen, points, scale_to_bins))}
+    return _kde(data.groupBy("cls", "x").agg(F.count(F.lit(1)).cast("double").alias("w")), params, points)
 
 
 def density_by_class(frame: DataFrame, value: str = "principal_amount",
                      by: str = "default_flag", points: int = 200) -> DataFrame:
     """Unit-area kernel density per class, each on its own grid [min-3h, max+3h]."""
-    x = F.col(value).cast("double")
-    data = (frame.select(F.col(by).alias("cls"), x.alias("x"))
-            .filter(F.col("x").isNotNull() & F.col("cls").isNotNull()))
-    stats = (data.groupBy("cls").agg(F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
-                                     F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
-    by_type = frame.schema[by].dataType.simpleString()
-    parts = []
-    for row in stats:
-        params = _kde_params(row, widen=3.0)
-        if params is None:
-            continue
-        values = (data.filter(F.col("cls") == F.lit(row["cls"]))
-                  .groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("w")))
-        parts.append(_kde(values, params, points, None)
-                     .select(F.lit(row["cls"]).cast(by_type).alias(by), "point", "x", "density"))
-    if not parts:
-        return frame.sparkSession.createDataFrame([], f"{by} {by_type}, point int, x double, density double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy(by, "point")
+    data = frame.select(F.col(by).alias("cls"), F.col(value).cast("double").alias("x"))
+    return _density(data, points, 3.0).withColumnRenamed("cls", by).orderBy(by, "point")
 
 
 def _box_from_quartiles(data: DataFrame, quartiles: DataFrame, by: str) -> DataFrame:

@@ -13,6 +13,8 @@ single join task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,15 +79,19 @@ def loan_history(loans: DataFrame, payments: DataFrame, delinquencies: DataFrame
     observations yields p x d rows. It is kept for parity; aggregates over a
     loan's history use :func:`loan_summary`, which never builds the product.
     """
-    pays = distinct_payments(payments).select("loan_id", "payment_id", "payment_date",
-                                              "payment_amount")
-    obs = distinct_delinquencies(delinquencies).select(
+    ids = loans.select("loan_id").distinct()
+    pays = distinct_payments(payments.join(ids, "loan_id", "left_semi")).select(
+        "loan_id", "payment_id", "payment_date", "payment_amount")
+    obs = distinct_delinquencies(delinquencies.join(ids, "loan_id", "left_semi")).select(
         "loan_id", "delinquency_id", "as_of_date", "days_past_due", "default_flag")
-    return (loans.select("loan_id")
-            .join(pays, "loan_id", "left")
-            .join(obs, "loan_id", "left")
-            .select("loan_id", "payment_id", "payment_date", "payment_amount",
-                    "delinquency_id", "as_of_date", "days_past_due", "default_flag"))
+    # Payments and observations are joined directly, so adaptive execution can split a busy loan's
+    # product over tasks; loans that lack either side are added.
+    paid, observed = pays.select("loan_id").distinct(), obs.select("loan_id").distinct()
+    parts = (pays.join(obs, "loan_id"), pays.join(observed, "loan_id", "left_anti"), obs.join(paid, "loan_id", "left_anti"),
+             ids.join(paid, "loan_id", "left_anti").join(observed, "loan_id", "left_anti"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "loan_id", "payment_id", "payment_date", "payment_amount",
+        "delinquency_id", "as_of_date", "days_past_due", "default_flag")
 
 
 def monthly_balances(loans: DataFrame, payments: DataFrame, closing: str = "max") -> DataFrame:
