@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 #: Id after each document's tokens.
 SEPARATOR = 0
+#: Bytes of text tokenised at once.
+TOKENIZED_BYTES = 8 << 20
 #: Examples among which the next one is chosen.
 POOL = 256
 
@@ -237,7 +239,7 @@ def pack_documents(docs: DataFrame, rank_file: str, limits: Limits = Limits(), k
                 columns["ids"] = pa.array([p.ids.astype(np.int32) for p in pieces], pa.list_(pa.int32()))
             return pa.RecordBatch.from_pydict(columns)
 
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, limit=TOKENIZED_BYTES):
             key_type = batch.column(0).type
             made: list[Piece] = []
             for name, ids in zip(batch.column(0).to_pylist(), tokenize(texts)):

@@ -70,7 +70,7 @@ def with_mark(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(blank, words, pa.scalar(" ", pa.large_string()))
 
 
-def word_log_probabilities(pieces: Pieces, words: pa.Array, log_p: np.ndarray, at_once: int = 50_000) -> np.ndarray:
+def word_log_probabilities(pieces: Pieces, words: pa.Array, log_p: np.ndarray, at_once: int = 10_000) -> np.ndarray:
     """Log of the summed probability of each word's segmentations; a column for each column of ``log_p``."""
     out = np.zeros((len(words), log_p.shape[1]))
     for start in range(0, len(words), at_once):

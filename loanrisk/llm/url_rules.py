@@ -25,7 +25,7 @@ MIN_CONFIDENCE = 0.9
 MAX_TOKENS = 3
 #: Host labels and path parts of a url that become tokens; later path parts name single pages.
 HOST_LABELS, PATH_PARTS = 4, 3
-#: Rules up to which they are sent to every executor; more are joined by shuffling.
+#: Rules, or token sets with a verdict, up to which they are sent to every executor; more are joined by shuffling.
 BROADCAST_RULES = 100_000
 
 
@@ -109,8 +109,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     open_ = urls.filter("curated is null and size(tokens) > 0").select("tokens").distinct()
     looked_up = open_.withColumn("token", F.explode("tokens")).join(F.broadcast(index) if small else index, "token")
     fits = F.size(F.array_except("found.tokens", "tokens")) == 0
-    best = looked_up.filter(fits).groupBy("tokens").agg(F.max("found").alias("best"))
-    return (urls.join(best, "tokens", "left")
+    best = materialise(looked_up.filter(fits).groupBy("tokens").agg(F.max("found").alias("best")), "url-verdicts")
+    few = best.count() <= BROADCAST_RULES
+    return (urls.join(F.broadcast(best) if few else best, "tokens", "left")
             .select(F.col("key").alias(key), "host", "path", F.col("curated.rule").alias("rule"),
                     F.coalesce("curated.verdict", "best.verdict", F.lit("allow")).alias("verdict"),
                     F.when(F.col("curated").isNull(), F.array_join("best.tokens", " ")).alias("mined_rule"),
