@@ -15,6 +15,7 @@ checkpointed with the offsets.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from loanrisk.operators.requests import distinct_requests, validate_requests
 from loanrisk.plans.common import tables
 from loanrisk.schemas import schema_of
 from loanrisk.session import new_run_dir
-from loanrisk.streaming.sinks import latest_per_key, read_batches, run_until_caught_up, write_batch
+from loanrisk.sources.tables import publish, read_written, write_table
+from loanrisk.streaming.sinks import current_table, read_batches, run_until_caught_up, write_batch
 
 
 def feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -147,7 +149,7 @@ def run_loan_changes(spark: SparkSession, changes: DataFrame, loans: DataFrame,
 
 def current_loans(spark: SparkSession, loans: DataFrame, out_dir: str, now: dt.datetime) -> DataFrame:
     """The loans table with every change applied so far."""
-    latest = latest_per_key(read_batches(spark, f"{out_dir}/latest_changes", _LATEST_SCHEMA), ["loan_id"])
+    latest = current_table(spark, f"{out_dir}/latest_changes", _LATEST_SCHEMA, ["loan_id"])
     return MU.merge_latest(loans, latest, now)
 
 
@@ -156,9 +158,13 @@ def apply_loan_changes_stream(spark: SparkSession, folder: str, now: dt.datetime
     from loanrisk.plans.mutations import DEFAULT_NOW
     now = now or DEFAULT_NOW
     (loans,) = tables(spark, folder, "loans")
+    # The merged loans are written as a new complete version under ``loans``.
     out_dir = out_dir or new_run_dir(spark, "loan_changes_stream")
     run_loan_changes(spark, feed(spark, folder, "loan_changes"), loans, out_dir)
-    return current_loans(spark, loans, out_dir, now)
+    version = f"{out_dir}/loans/{uuid.uuid4().hex}"
+    write_table(current_loans(spark, loans, out_dir, now), version, "loans")
+    publish(spark, version)
+    return read_written(spark, version, "loans")
 
 
 # ---------------------------------------------------------------- delinquency alerts
@@ -168,8 +174,8 @@ _ALERT_SCHEMA = "loan_id bigint, first_alert_date date, days_past_due int, n_ale
 
 def alerts(observations: DataFrame, threshold: int = 90) -> DataFrame:
     """Per loan with an observation at or over ``threshold`` days: first date, its worst dpd, count."""
-    hits = (observations.dropDuplicates(["delinquency_id"])
-            .filter(F.col("days_past_due") >= threshold))
+    # Filtered first, so the state remembers only the ids of late observations.
+    hits = observations.filter(F.col("days_past_due") >= threshold).dropDuplicates(["delinquency_id"])
     first = F.min(F.struct(F.col("as_of_date"), (-F.col("days_past_due")).alias("neg_dpd")))
     return (hits.groupBy("loan_id").agg(first.alias("f"), F.count(F.lit(1)).alias("n_alert_rows"))
             .select("loan_id", F.col("f.as_of_date").alias("first_alert_date"),
@@ -188,7 +194,7 @@ def run_delinquency_alerts(spark: SparkSession, observations: DataFrame, out_dir
 def delinquency_alerts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "delinquency_alerts_stream")
     run_delinquency_alerts(spark, feed(spark, folder, "delinquencies"), out_dir)
-    return latest_per_key(read_batches(spark, f"{out_dir}/alerts", _ALERT_SCHEMA), ["loan_id"])
+    return current_table(spark, f"{out_dir}/alerts", _ALERT_SCHEMA, ["loan_id"])
 
 
 # ---------------------------------------------------------------- monthly balances
@@ -200,7 +206,7 @@ _BALANCE_SCHEMA = ("loan_id bigint, month date, total_paid_in_month decimal(24,2
 def balances(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Running per-(loan, month) totals and highest balances of landed payments."""
     known = loans.select("loan_id").distinct()
-    return (payments.dropDuplicates(["payment_id"]).filter(F.col("payment_date").isNotNull())
+    return (payments.filter(F.col("payment_date").isNotNull()).dropDuplicates(["payment_id"])
             .join(known, "loan_id")
             .groupBy("loan_id", payment_month(F.col("payment_date")).alias("month"))
             .agg(F.sum("payment_amount").cast("decimal(24,2)").alias("total_paid_in_month"),
@@ -219,5 +225,4 @@ def monthly_balances_stream(spark: SparkSession, folder: str, out_dir: str | Non
     (loans,) = tables(spark, folder, "loans")
     out_dir = out_dir or new_run_dir(spark, "monthly_balances_stream")
     run_monthly_balances(spark, feed(spark, folder, "payments"), loans, out_dir)
-    return latest_per_key(read_batches(spark, f"{out_dir}/monthly_balances", _BALANCE_SCHEMA),
-                          ["loan_id", "month"])
+    return current_table(spark, f"{out_dir}/monthly_balances", _BALANCE_SCHEMA, ["loan_id", "month"])

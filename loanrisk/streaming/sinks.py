@@ -7,9 +7,8 @@ exactly one committed attempt per batch, so a half-written attempt is never
 read and a replay never doubles rows. Nothing is deleted.
 
 Stateful jobs emit, per batch, the new state of every key it touched
-(update mode); the current table is the row of each key from its latest
-batch, which :func:`latest_per_key` computes in one map-side-combined
-aggregation.
+(update mode); :func:`current_table` keeps the row of each key from its latest
+batch as a table of its own.
 """
 
 from __future__ import annotations
@@ -56,6 +55,31 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values]))
 
 
+def current_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest row over all committed batches, kept as a table beside them.
+
+    The table is brought up to date with the batches committed since it was
+    last written, as a new version that a log entry makes current; reading it
+    does not get slower with the number of batches.
+    """
+    log = read_if_there(spark, f"{path}/_versions")
+    last = log.orderBy(F.desc("up_to"), "version").first() if log is not None else None
+    news = read_batches(spark, path, schema).filter(F.col("batch_id") > (last["up_to"] if last else -1))
+    newest = news.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        known = spark.read.parquet(f"{path}/version={last['version']}") if last else None
+        rows = news if known is None else news.unionByName(known.withColumn("batch_id", F.lit(last["up_to"]).cast("bigint")))
+        version = "v" + uuid.uuid4().hex
+        latest_per_key(rows, keys).write.parquet(f"{path}/version={version}")
+        (spark.createDataFrame([(newest, version)], "up_to bigint, version string")
+         .write.mode("append").parquet(f"{path}/_versions"))
+    elif last is None:
+        return spark.createDataFrame([], schema)
+    else:
+        version = last["version"]
+    return spark.read.parquet(f"{path}/version={version}")
+
+
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "append",
                         every: str | None = None) -> StreamingQuery | None:

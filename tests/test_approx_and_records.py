@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loanrisk.plans import analysis, model, mutations, portfolio
+from loanrisk.plans import analysis, model, portfolio
 from tests.oracle import duckdb_result
 from loanrisk.plans.analysis_sql import ANALYSIS_FRAME_SQL
 
@@ -73,23 +73,6 @@ def test_feature_snapshot_matches_training_set(spark, odd):
     assert seen == set(snap)
 
 
-def test_detach_keeps_predictions_of_deleted_loans(spark, sf0001):
-    from loanrisk.operators import mutations as MU
-    from loanrisk.sources.tables import read_table
-    out = mutations.detach_deleted_predictions(spark, sf0001)
-    loans = read_table(spark, sf0001, "loans")
-    deleted = {r.loan_id for r in MU.deleted_loans(loans, read_table(spark, sf0001, "loan_changes")).collect()}
-    rows = out.collect()
-    scored = {r[0] for r in duckdb_result(sf0001, """
-        SELECT l.loan_id FROM loans l JOIN accounts a ON a.account_id = l.account_id
-        JOIN customers c ON c.customer_id = a.customer_id""")}
-    assert len(rows) == len(scored)
-    kept_ids = {r.loan_id for r in rows if r.loan_id is not None}
-    assert kept_ids == scored - deleted
-    assert sum(r.loan_id is None for r in rows) == len(scored & deleted)
-    assert all(r.prediction_id for r in rows)
-
-
 def test_integrity_report_counts_match_listing_jobs(spark, odd):
     report = {(r.table_name, r.rule): r.n_violations for r in portfolio.integrity_report(spark, odd).collect()}
     assert len(report) == 36

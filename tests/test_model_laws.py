@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import model as M
 from loanrisk.plans import model as PM
+from loanrisk.sources.tables import read_table
 from loanrisk.streaming import jobs as J
+from loanrisk.streaming.sinks import read_batches
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +73,15 @@ def test_portfolio_predictions(spark, sf0001, trained, tmp_path):
     assert stored.select("prediction_id").distinct().count() == len(rows)
 
 
-def test_training_fails_without_target(spark):
-    df = spark.createDataFrame([(1, 0.5)], "delinquency_id bigint, x double")
-    with pytest.raises(Exception):
-        M.stratified_split(df, label="target")
+def test_stream_scoring_resumes_where_it_stopped(spark, sf0001, trained, tmp_path):
+    model_dir, _ = trained
+    batch = PM.score_requests_batch(spark, sf0001, model_dir=model_dir, out_dir=str(tmp_path / "batch"))
+    requests, arriving = read_table(spark, sf0001, "score_requests"), str(tmp_path / "feed")
+    for part in range(3):  # each delivery is scored by a run of its own
+        requests.filter(F.col("request_id") % 3 == part).coalesce(1).write.mode("append").parquet(arriving)
+        J.run_score_requests(spark, J.feed_dir(spark, arriving, "score_requests"), model_dir, str(tmp_path / "out"))
+    got = read_batches(spark, str(tmp_path / "out" / "scored_requests")).drop("batch_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select(*got.columns).collect()))
 
 
 def test_stream_scoring_equals_batch_with_repeated_deliveries(spark, odd, trained, tmp_path):

@@ -11,7 +11,7 @@ from loanrisk.operators import views as V
 from loanrisk.plans import landing, mutations
 from loanrisk.sources.tables import read_table
 from loanrisk.streaming import jobs as J
-from loanrisk.streaming.sinks import latest_per_key, read_batches
+from loanrisk.streaming.sinks import current_table, latest_per_key, read_batches, write_batch
 
 
 def deliver(df, folder, parts, order_col):
@@ -137,7 +137,6 @@ def test_continuous_mode_picks_up_new_files(spark, odd, feed_dir, tmp_path):
 
 
 def test_replayed_batch_is_read_once(spark, tmp_path):
-    from loanrisk.streaming.sinks import write_batch
     path = str(tmp_path / "sink")
     df = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     write_batch(df, path, 0)
@@ -147,3 +146,15 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     df.write.parquet(f"{path}/batch_id=2/attempt=aunfinished")
     got = read_batches(spark, path)
     assert sorted((r.k, r.batch_id) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_current_table_follows_the_batches(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k int, v string"
+    assert current_table(spark, path, schema, ["k"]).count() == 0
+    expected = {}
+    for batch, rows in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(3, "c"), (1, None)]]):
+        write_batch(spark.createDataFrame(rows, schema), path, batch)
+        expected |= dict(rows)
+        if batch != 1:  # two batches are taken up at once
+            for _ in range(2):
+                assert dict(map(tuple, current_table(spark, path, schema, ["k"]).collect())) == expected
