@@ -127,9 +127,12 @@ def predict_languages(docs: DataFrame, model_file: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "language.*")
 
 
-def keep_known_languages(docs: DataFrame, model_file: str, least_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model_file: str, least_score: float = 0.3) -> DataFrame:
     """The rows whose text is in a learned language, with their columns as they are.
 
+    A very short text can fit several languages; it is kept unless none of them
+    reaches ``least_score``.
+
     Rows without a label get the prediction as ``lang``. If no row has a
     label, nothing can be learned and only the rows with a letter stay.
     """

@@ -8,7 +8,7 @@ every executor gets, have a fixed largest size however large the corpus is
 (n-grams that share a hash share the larger value).
 
 A document is rejected when its perplexity lies outside its language's band.
-The band is found from the documents of that language that keep the repetition
+The band is found from the distinct texts of that language that keep the repetition
 limits: far below the lower quartile text is repeated or generated from few
 words, far above the upper one it is not language.
 """
@@ -34,6 +34,8 @@ HASH_BITS = 21
 MIN_WORDS = 50
 #: Widths of the middle half of a language's log perplexities that its band reaches beyond that half.
 BAND_WIDTH = 3.0
+#: A band reaches at least this far beyond that half, as prose differs by as much.
+LEAST_REACH = 0.12
 #: Predictions a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
@@ -198,10 +200,11 @@ def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: flo
               | (100 * F.col(f"{into}.n_repeat_words") > 50 * F.col(f"{into}.n_words")))
     band = free_name(scored, "band")
     quarters = F.percentile_approx(f"{into}.log_perplexity", [0.25, 0.75], 10_000)
-    bands = materialise(scored.filter(~failed).groupBy(language.alias(band + "_lang")).agg(quarters.alias(band)),
-                        "perplexity-bands")
+    # Copies of a text count once, or a much copied one would make the band its own.
+    texts = scored.filter(~failed).select(language.alias(band + "_lang"), into).distinct()
+    bands = materialise(texts.groupBy(band + "_lang").agg(quarters.alias(band)), "perplexity-bands")
     low, high = F.col(band)[0], F.col(band)[1]
-    reach = band_width * (high - low)
+    reach = F.greatest(band_width * (high - low), F.lit(LEAST_REACH))
     inside = F.col(f"{into}.log_perplexity").between(low - reach, high + reach)
     judged = scored.join(F.broadcast(bands) if _few(bands) else bands, language == F.col(band + "_lang"), "left")
     return judged.withColumn(into, F.col(into).withField("base_failed", failed)

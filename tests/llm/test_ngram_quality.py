@@ -88,6 +88,9 @@ def test_rules_keep_prose_and_reject_noise(spark):
         assert judged[i].base_failed == (n < 50 or 100 * repeated > 50 * n)
         assert not (judged[i].base_failed and judged[i].kept)
     assert not judged[30].kept and all(judged[i].kept for i in range(30))
+    copies = docs.filter("doc_id < 30").unionByName(spark.range(200).selectExpr(
+        "int(id + 100) doc_id", f"'{prose[0]}' text", "'en' lang", "0 band"))
+    assert nq.keep_good_documents(copies).count() == 230  # a much copied text does not push the others out
     kept = nq.keep_good_documents(docs)
     assert kept.columns == docs.columns and 30 not in {r.doc_id for r in kept.collect()}
     assert nq.keep_good_documents(docs.limit(0)).count() == 0
