@@ -176,7 +176,7 @@ def default_recoveries(loans: DataFrame, payments: DataFrame, delinquencies: Dat
     principal is missing or zero.
     """
     defaulted = (delinquencies.filter(F.col("default_flag")).select("loan_id").distinct())
-    paid = (distinct_payments(payments).groupBy("loan_id")
+    paid = (distinct_payments(payments.join(defaulted, "loan_id", "left_semi")).groupBy("loan_id")
             .agg(F.sum("payment_amount").alias("paid")))
     total = F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(24,2)")
     principal = F.col("principal_amount")

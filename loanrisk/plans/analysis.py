@@ -12,6 +12,7 @@ from loanrisk.functions.encoders import age_from_birth_date
 from loanrisk.functions.parsing import region_key
 from loanrisk.operators import analytics as A
 from loanrisk.plans.common import AS_OF, read_analysis_frame
+from loanrisk.session import materialise
 
 
 def analysis_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,7 @@ def principal_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def default_rate_by_principal_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate in each principal quartile bucket, in bucket order."""
-    frame = read_analysis_frame(spark, folder).cache()
+    frame = materialise(read_analysis_frame(spark, folder), "analysis_frame")
     return A.default_rate_by_bucket(A.quantile_buckets(frame), frame)
 
 
