@@ -37,7 +37,7 @@ BAND_WIDTH = 3.0
 #: A band reaches at least this far beyond that half, as prose differs by as much.
 LEAST_REACH = 0.12
 #: Predictions a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def word_ngrams(word: str, order: int = ORDER) -> list[str]:

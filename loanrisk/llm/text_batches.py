@@ -7,28 +7,39 @@ work on a word is done once per distinct word of the slice.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: The C library of this process; not every one can trim its heap.
+_LIBC = ctypes.CDLL(None)
 #: Bytes of text worked on at once, unless one text alone is longer.
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since an executor's workers share its limit and live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(_LIBC, "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """(rows, their texts with null as empty), at most ``limit`` bytes of text each."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.large_string())
-        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+        texts = batch.column(column)
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(texts):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
-            yield batch.slice(start, stop - start), texts.slice(start, stop - start).fill_null("")
+            yield batch.slice(start, stop - start), texts.slice(start, stop - start).cast(pa.large_string()).fill_null("")
             start = stop
+            release_memory()
 
 
 class WordTable:
