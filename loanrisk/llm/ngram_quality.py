@@ -34,7 +34,9 @@ HASH_BITS = 21
 MIN_WORDS = 50
 #: Widths of the middle half of a language's log perplexities that its band reaches beyond that half.
 BAND_WIDTH = 3.0
-#: A band reaches at least this far beyond that half, as prose differs by as much.
+#: Distinct texts of a language from which the middle half tells how much its prose differs.
+ENOUGH_TEXTS = 100
+#: With fewer texts, a band reaches at least this far beyond the middle half.
 LEAST_REACH = 0.12
 #: Predictions a worker remembers before it starts afresh.
 REMEMBERED = 150_000
@@ -202,9 +204,11 @@ def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: flo
     quarters = F.percentile_approx(f"{into}.log_perplexity", [0.25, 0.75], 10_000)
     # Copies of a text count once, or a much copied one would make the band its own.
     texts = scored.filter(~failed).select(language.alias(band + "_lang"), into).distinct()
-    bands = materialise(texts.groupBy(band + "_lang").agg(quarters.alias(band)), "perplexity-bands")
-    low, high = F.col(band)[0], F.col(band)[1]
-    reach = F.greatest(band_width * (high - low), F.lit(LEAST_REACH))
+    bands = materialise(texts.groupBy(band + "_lang").agg(
+        F.struct(quarters.alias("quarters"), F.count(F.lit(1)).alias("n")).alias(band)), "perplexity-bands")
+    low, high = F.col(f"{band}.quarters")[0], F.col(f"{band}.quarters")[1]
+    least = F.when(F.col(f"{band}.n") < ENOUGH_TEXTS, LEAST_REACH).otherwise(0.0)
+    reach = F.greatest(band_width * (high - low), least)
     inside = F.col(f"{into}.log_perplexity").between(low - reach, high + reach)
     judged = scored.join(F.broadcast(bands) if _few(bands) else bands, language == F.col(band + "_lang"), "left")
     return judged.withColumn(into, F.col(into).withField("base_failed", failed)

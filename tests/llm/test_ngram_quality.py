@@ -94,3 +94,16 @@ def test_rules_keep_prose_and_reject_noise(spark):
     kept = nq.keep_good_documents(docs)
     assert kept.columns == docs.columns and 30 not in {r.doc_id for r in kept.collect()}
     assert nq.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_band_follows_the_spread_of_a_language_with_many_texts(spark):
+    words = "the quick brown fox jumps over a lazy dog while many small birds sing in old green trees near our house".split()
+    rng = random.Random(6)
+    prose = [" ".join(rng.choices(words, k=1000)) for _ in range(150)]
+    # Made up for the test: prose in which every fortieth word is mangled.
+    mangled = " ".join(w[::-1] if i % 40 == 0 else w for i, w in enumerate(rng.choices(words, k=1000)))
+    docs = spark.createDataFrame(list(enumerate([*prose, mangled])), "doc_id int, text string")
+    judged = {r.doc_id: r.q for r in nq.with_quality(docs, "q").collect()}
+    inside = [judged[i].log_perplexity for i in range(150)]
+    assert max(inside) < judged[150].log_perplexity < max(inside) + nq.LEAST_REACH
+    assert not judged[150].kept and sum(judged[i].kept for i in range(150)) >= 148
