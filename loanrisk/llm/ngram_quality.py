@@ -1,11 +1,12 @@
 """Quality rules: repetition limits, and perplexity bands of an n-gram model of the corpus.
 
-The model predicts each character of a word from the four before it, with
-modified Kneser-Ney smoothing. Spark counts the n-grams of all documents and
-works out the smoothed shares; the model is stored as sorted arrays of n-gram
-hashes with their values. A hash has ``HASH_BITS`` bits, so the arrays, which
-every executor gets, have a fixed largest size however large the corpus is
-(n-grams that share a hash share the larger value).
+The model predicts each character of a text from the four before it, across
+word borders, with modified Kneser-Ney smoothing. Its n-grams stay in tables
+that Spark deals out by n-gram, so the model grows with the corpus and no task
+holds all of it. The documents are packed into chunks; each chunk asks for its
+own distinct n-grams, gets their log probabilities by a join, and scores its
+texts with them. Copies of a text count once in the model, or a much copied
+text would seem to be made of few words.
 
 A document is rejected when its perplexity lies outside its language's band.
 The band is found from the distinct texts of that language that keep the repetition
@@ -21,16 +22,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanrisk.llm.text_batches import WordTable, sums_between, text_slices
-from loanrisk.llm.text_columns import free_name, with_text_columns
+from loanrisk.llm.text_columns import batches_with, free_name, schema_with
 from loanrisk.llm.text_statistics import REPEAT_FIELDS, repeat_statistics
 from loanrisk.session import materialise
 
 ORDER = 5
-HASH_BITS = 21
 MIN_WORDS = 50
 #: Widths of the middle half of a language's log perplexities that its band reaches beyond that half.
 BAND_WIDTH = 3.0
@@ -38,49 +40,117 @@ BAND_WIDTH = 3.0
 ENOUGH_TEXTS = 100
 #: With fewer texts, a band reaches at least this far beyond the middle half.
 LEAST_REACH = 0.12
-#: Predictions a worker remembers before it starts afresh.
-REMEMBERED = 150_000
+#: Bytes of text in a chunk, unless one text alone is longer. Larger chunks ask for fewer n-grams in all.
+CHUNK_BYTES = 16 << 20
+#: Distinct texts up to which their places are sent to every executor; more are joined by shuffling.
+BROADCAST_TEXTS = 10_000_000
+#: N-grams worked on at once.
+BLOCK = 1 << 20
 
 
-def word_ngrams(word: str, order: int = ORDER) -> list[str]:
-    """One n-gram for each character of a word and one for its end; spaces stand outside the word."""
-    padded = " " * (order - 1) + word + " "
-    return [padded[i:i + order] for i in range(len(word) + 1)]
+def text_ngrams(text: str, order: int = ORDER) -> list[str]:
+    """One n-gram for each character of a text and one for its end; words are one space apart, and spaces stand outside."""
+    padded = " " * (order - 1) + text + " "
+    return [padded[i:i + order] for i in range(len(text) + 1)] if text else []
 
 
-class WordGrams:
-    """The n-grams of many words at once.
+def _mixed(points: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """A 64-bit hash of the ``order`` code points from each start."""
+    hashed = np.zeros(len(starts), dtype=np.uint64)
+    for k in range(order):
+        hashed = (hashed ^ points[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(29)
+    return hashed
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 
-    ``grams[which[offsets[i]:offsets[i + 1]]]`` are those of word ``i``, as ``word_ngrams`` gives them.
-    """
 
-    def __init__(self, words: pa.Array, order: int = ORDER):
+class TextGrams:
+    """The n-grams of many texts, as ``text_ngrams`` gives them, a block at a time."""
+
+    def __init__(self, words: WordTable, order: int = ORDER):
+        self.order = order
+        self.filled = np.flatnonzero(words.word_counts())
+        lists = pa.ListArray.from_arrays(pa.array(words.offsets, pa.int32()), words.distinct.cast(pa.string()).take(pa.array(words.codes)))
+        texts = pc.binary_join(lists, " ").take(pa.array(self.filled))
         gap = " " * order
-        line = gap[1:] + gap.join(words.to_pylist()) + " "
-        points = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32)
-        counts = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-        self.offsets = np.concatenate(([0], np.cumsum(counts)))
-        starts = np.arange(self.offsets[-1]) + np.repeat(np.arange(len(counts)) * (order - 1), counts)
-        hashed = np.zeros(len(starts), dtype=np.uint64)
-        for k in range(order):
-            hashed = (hashed ^ points[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
-            hashed ^= hashed >> np.uint64(29)
-        _, first, self.which = np.unique(hashed, return_index=True, return_inverse=True)
-        self.grams = [line[i:i + order] for i in starts[first].tolist()]
-
-
-def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """(gram, n): how often each n-gram occurs in the words of all texts."""
+        self.line = gap[1:] + gap.join(texts.to_pylist()) + " "
+        self.counts = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, pa.DictionaryArray, np.ndarray, str]]:
+        """(where each text's n-grams begin and end, the n-grams' hashes, where they start in a string, that string)."""
+        offsets = np.concatenate(([0], np.cumsum(self.counts)))
+        for first in range(0, int(offsets[-1]), BLOCK):
+            bounds = np.clip(offsets, first, first + BLOCK) - first
+            sizes = np.diff(bounds)
+            starts = np.arange(bounds[-1]) + np.repeat(np.arange(len(sizes)) * (self.order - 1), sizes)
+            begin = int(starts[0])
+            part = self.line[first + begin:first + int(starts[-1]) + self.order]
+            starts -= begin
+            yield bounds, pa.array(_mixed(_code_points(part), starts, self.order)).dictionary_encode(), starts, part
+
+    def counted(self, times: np.ndarray) -> pa.Table:
+        """(gram, n) of all texts, each counted so many times; an n-gram has a row for each block it is in."""
+        found = [pa.table({"gram": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
+        for bounds, hashes, starts, part in self.blocks():
+            codes = hashes.indices.to_numpy()
+            at = np.zeros(len(hashes.dictionary), dtype=np.int64)
+            at[codes] = starts
+            found.append(pa.table({"gram": pa.array([part[i:i + self.order] for i in at.tolist()], pa.string()),
+                                   "n": pa.array(np.bincount(codes, np.repeat(times[self.filled], np.diff(bounds))).astype(np.int64))}))
+        return pa.concat_tables(found)
+
+    def sums(self, known: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
+        """Per text, the sum of its n-grams' values and their number; ``known`` are sorted hashes."""
+        total = np.zeros((n_texts, 2))
+        total[self.filled, 1] = self.counts
+        for bounds, hashes, _, _ in self.blocks():
+            each = values[np.searchsorted(known, hashes.dictionary.to_numpy())]
+            total[self.filled, 0] += sums_between(each[hashes.indices.to_numpy()], bounds)
+        return total
+
+
+def pack_chunks(docs: DataFrame) -> DataFrame:
+    """(chunk, texts, rows): the rows of ``docs``, many at a time, as a compressed Arrow stream, and their texts' hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
-            words = WordTable(texts)
-            found = WordGrams(words.distinct, order)
-            times = np.repeat(np.bincount(words.codes, minlength=len(words.distinct)), np.diff(found.offsets))
-            n = np.bincount(found.which, times, minlength=len(found.grams)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.grams, pa.string()), pa.array(n)], ["gram", "n"]).filter(pa.array(n > 0))
+        first = TaskContext.get().partitionId() << 32
+        for k, (rows, texts) in enumerate(text_slices(batches, "text", CHUNK_BYTES)):
+            hashes = np.array([xxhash.xxh64_intdigest(t) for t in texts.cast(pa.large_binary()).to_pylist()], dtype=np.uint64)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([first + k]), pa.array([hashes.view(np.int64)], pa.list_(pa.int64())),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "texts", "rows"])
+
+    return docs.mapInArrow(run, "chunk long, texts array<long>, rows binary")
 
-    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "gram string, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+def count_ngrams(chunks: DataFrame, order: int = ORDER) -> DataFrame:
+    """(chunk, gram, n): every n-gram of each chunk, and how often it occurs there in texts that no earlier row has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, own, rows in zip(batch.column("chunk").to_pylist(), batch.column("firsts"), batch.column("rows")):
+                stream = pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
+                times = np.zeros(len(stream), dtype=np.int64)
+                times[np.array(own.as_py() or [], dtype=np.int64)] = 1
+                parts, start = [], 0
+                for _, texts in text_slices(iter([stream])):
+                    parts.append(TextGrams(WordTable(texts), order).counted(times[start:start + len(texts)]))
+                    start += len(texts)
+                found = pa.concat_tables(parts).group_by("gram").aggregate([("n", "sum")]).combine_chunks()
+                for part in found.to_batches(max_chunksize=100_000):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(part), chunk)), part.column("gram"), part.column("n_sum")], ["chunk", "gram", "n"])
+
+    places = chunks.select("chunk", F.posexplode("texts").alias("row", "text"))
+    firsts = places.groupBy("text").agg(F.min(F.struct("chunk", "row")).alias("first"))
+    firsts = materialise(firsts.groupBy("first.chunk").agg(F.collect_list("first.row").alias("firsts")), "first-texts")
+    few = (firsts.agg(F.sum(F.size("firsts"))).first()[0] or 0) <= BROADCAST_TEXTS
+    placed = chunks.select("chunk", "rows").join(F.broadcast(firsts) if few else firsts, "chunk", "left")
+    return placed.mapInArrow(run, "chunk long, gram string, n long")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -92,89 +162,55 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k) for d, k in zip(found, (0.9, 1.5, 2.0))]
 
 
-def _slot(gram: Column) -> Column:
-    return F.xxhash64(gram).bitwiseAND((1 << HASH_BITS) - 1)
+def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, log_p) for each n-gram of ``counts`` (gram, n): its last character's smoothed log probability after the others.
 
-
-def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """(level, kind, slot, value) of the smoothed model.
-
-    For kind ``gram`` the value is the n-gram's discounted share among the
-    n-grams with its context, for kind ``context`` the share left to the next
-    shorter n-gram. Level 0 has one row: the number of distinct characters.
+    An n-gram's discounted share among those with its context is added to the
+    share left over there times the probability of the next shorter n-gram.
     """
-    parts = []
-    for level in range(order, 0, -1):
+    levels = [counts]
+    for _ in range(order - 1):
+        levels.append(materialise(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram"))
+                                  .agg(F.count(F.lit(1)).alias("n")), "ngram-level"))
+    shorter = None
+    for level, counts in enumerate(reversed(levels), 1):
         d1, d2, d3 = _discounts(counts)
         taken = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        rows = counts.select("gram", "n", F.expr(f"substring(gram, 1, {level - 1})").alias("context"), taken.alias("taken"))
+        rows = counts.select("gram", "n", F.expr(f"substring(gram, 1, {level - 1})").alias("context"),
+                             F.expr("substring(gram, 2)").alias("end"), taken.alias("taken"))
         contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("left"))
-        parts.append(rows.join(contexts, "context").select(
-            F.lit(level).alias("level"), F.lit("gram").alias("kind"), _slot(F.col("gram")).alias("slot"),
-            ((F.col("n") - F.col("taken")) / F.col("total")).alias("value")))
-        parts.append(contexts.select(F.lit(level).alias("level"), F.lit("context").alias("kind"),
-                                     _slot(F.col("context")).alias("slot"), (F.col("left") / F.col("total")).alias("value")))
-        if level == 1:
-            parts.append(counts.agg(F.count(F.lit(1)).alias("value")).select(
-                F.lit(0).alias("level"), F.lit("gram").alias("kind"), F.lit(0).cast("long").alias("slot"),
-                F.col("value").cast("double")))
-        else:
-            counts = materialise(counts.groupBy(F.expr("substring(gram, 2)").alias("gram"))
-                                 .agg(F.count(F.lit(1)).alias("n")), "ngram-level")
-    model = parts[0]
-    for part in parts[1:]:
-        model = model.union(part)
-    return model.groupBy("level", "kind", "slot").agg(F.max("value").alias("value"))
-
-
-class NgramModel:
-    """Sorted hash arrays of the smoothed shares, looked up for many n-grams at once."""
-
-    def __init__(self, rows: pa.Table, order: int = ORDER):
-        level, kind, slot, value = (rows.column(c).to_numpy() for c in ("level", "kind", "slot", "value"))
-        self.order = order
-        self.characters = float(value[level == 0].sum())
-        self.tables = {}
-        for at in range(1, order + 1):
-            for name in ("gram", "context"):
-                own = np.flatnonzero((level == at) & (kind == name))
-                own = own[np.argsort(slot[own])]
-                self.tables[at, name] = slot[own].astype(np.uint32), value[own].astype(np.float32)
-        self.known: dict[str, float] = {}
-
-    def _look_up(self, level: int, kind: str, texts: list[str], missing: float) -> np.ndarray:
-        slots, values = self.tables[level, kind]
-        if not len(slots):
-            return np.full(len(texts), missing)
-        mask = (1 << HASH_BITS) - 1
-        wanted = np.fromiter((xxhash.xxh64_intdigest(t, 42) & mask for t in texts), np.uint32, len(texts))
-        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
-        return np.where(slots[at] == wanted, values[at], missing)
-
-    def log_probabilities(self, grams: list[str]) -> np.ndarray:
-        """Log probability of each n-gram's last character after the others."""
-        chance = np.full(len(grams), 1 / (self.characters + 1))
-        for level in range(1, self.order + 1):
-            ends = [g[-level:] for g in grams]
-            chance = (self._look_up(level, "gram", ends, 0.0)
-                      + self._look_up(level, "context", [e[:-1] for e in ends], 1.0) * chance)
-        return np.log(np.maximum(chance, 1e-12))
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Log probability and number of predicted characters of each word."""
-        found = WordGrams(words, self.order)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [g for g in found.grams if g not in self.known]
-        self.known.update(zip(new, self.log_probabilities(new).tolist()))
-        each = np.array([self.known[g] for g in found.grams])
-        return np.stack([sums_between(each[found.which], found.offsets), np.diff(found.offsets)], axis=1)
-
-
-def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
-    """The model of all texts of ``docs``."""
-    counts = materialise(count_ngrams(docs, order), "ngram-counts")
-    return NgramModel(kneser_ney(counts, order).toArrow(), order)
+        rows = rows.join(contexts, "context")
+        rows = rows.withColumn("below", F.lit(1 / (counts.count() + 1))) if shorter is None else rows.join(shorter, "end")
+        chance = (F.col("n") - F.col("taken") + F.col("left") * F.col("below")) / F.col("total")
+        shorter = materialise(rows.select(F.col("gram").alias("end"), chance.alias("below")), "ngram-chances")
+    return shorter.select(F.col("end").alias("gram"), F.log("below").alias("log_p"))
+
+
+def with_perplexity(docs: DataFrame, into: str, order: int = ORDER, keep_text: bool = True) -> DataFrame:
+    """``docs`` with a struct column ``into``: word and line counts, and log perplexity under the model of all texts."""
+    schema = schema_with(docs, into, REPEAT_FIELDS + ", log_perplexity double", keep_text)
+    chunks = materialise(pack_chunks(docs.withColumn("text", F.col("text").cast("string"))), "text-chunks")
+    wanted = materialise(count_ngrams(chunks, order), "chunk-ngrams")
+    counts = materialise(wanted.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
+    values = wanted.select("chunk", "gram").join(log_probabilities(counts, order), "gram")
+
+    def score(chunk: pa.Table, values: pa.Table) -> pa.Table:
+        points = _code_points("".join(values.column("gram").to_pylist()))
+        hashes = _mixed(points, np.arange(len(values)) * order, order)
+        by_hash = np.argsort(hashes)
+        known, log_p = hashes[by_hash], values.column("log_p").to_numpy()[by_hash]
+
+        def work_out(texts: pa.Array) -> dict:
+            words = WordTable(texts)
+            found = TextGrams(words, order).sums(known, log_p, len(texts))
+            return repeat_statistics(texts, words) | {"log_perplexity": -found[:, 0] / np.maximum(found[:, 1], 1)}
+
+        kinds = to_arrow_schema(schema)
+        parts = [part for rows in chunk.column("rows")
+                 for part in batches_with(pa.ipc.open_stream(rows.as_buffer()), schema, work_out)]
+        return pa.Table.from_batches(parts).cast(kinds)
+
+    return chunks.select("chunk", "rows").groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(score, schema)
 
 
 def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: float = BAND_WIDTH,
@@ -187,17 +223,8 @@ def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: flo
     texts count as empty and fail. Repeated rows are judged each; an empty
     table gives no rows.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit_ngram_model(docs, order))
-
-    def work_out(texts: pa.Array) -> dict:
-        words = WordTable(texts)
-        found = words.sums(model.value.word_scores(words.distinct)) if len(words.codes) else np.zeros((len(texts), 2))
-        return repeat_statistics(texts, words) | {"log_perplexity": -found[:, 0] / np.maximum(found[:, 1], 1)}
-
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    scored = with_text_columns(docs, into, REPEAT_FIELDS + ", log_perplexity double", work_out, keep_text)
-    scored = materialise(scored, "scored-texts")
+    scored = materialise(with_perplexity(docs, into, order, keep_text), "scored-texts")
     failed = ((F.col(f"{into}.n_words") < MIN_WORDS)
               | (100 * F.col(f"{into}.n_repeat_words") > 50 * F.col(f"{into}.n_words")))
     band = free_name(scored, "band")

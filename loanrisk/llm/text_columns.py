@@ -21,6 +21,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def schema_with(docs: DataFrame, into: str, fields: str, keep_text: bool = True) -> StructType:
+    """The columns of ``docs``, without the text if it is not kept, and last the struct ``into``."""
+    return StructType([f for f in docs.schema if keep_text or f.name != "text"]).add(into, StructType.fromDDL(fields))
+
+
+def batches_with(batches: Iterator[pa.RecordBatch], schema: StructType,
+                 work_out: Callable[[pa.Array], dict]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in the columns of ``schema``, whose last one holds what ``work_out`` gives for the texts."""
+    *columns, into = schema.names
+    kinds = list(to_arrow_schema(schema[into].dataType))
+    for rows, texts in text_slices(batches, "text"):
+        found = work_out(texts)
+        struct = pa.StructArray.from_arrays([pa.array(found[f.name]).cast(f.type) for f in kinds], fields=kinds)
+        yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), struct], [*columns, into])
+
+
 def with_text_columns(docs: DataFrame, into: str, fields: str, work_out: Callable[[pa.Array], dict],
                       keep_text: bool = True) -> DataFrame:
     """``docs`` with a struct column ``into`` that holds ``fields`` of each row's text.
@@ -29,16 +45,9 @@ def with_text_columns(docs: DataFrame, into: str, fields: str, work_out: Callabl
     array for each field. All other columns and repeated rows are kept as they
     are; with ``keep_text=False`` the text itself is dropped.
     """
-    made = StructType.fromDDL(fields)
-    columns = [c for c in docs.columns if keep_text or c != "text"]
-    schema = StructType([docs.schema[c] for c in columns]).add(into, made)
-    kinds = list(to_arrow_schema(made))
+    schema = schema_with(docs, into, fields, keep_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "text"):
-            found = work_out(texts)
-            struct = pa.StructArray.from_arrays(
-                [pa.array(found[f.name]).cast(f.type) for f in kinds], fields=kinds)
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), struct], [*columns, into])
+        return batches_with(batches, schema, work_out)
 
     return docs.withColumn("text", F.col("text").cast(docs.schema["text"].dataType)).mapInArrow(run, schema)

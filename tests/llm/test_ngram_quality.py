@@ -38,19 +38,28 @@ def test_many_distinct_words_take_the_other_numbering():
     assert ts.words_in_repeated_windows(codes, 9) == ts.words_in_repeated_windows(codes, 1 << 22) == 6
 
 
-def test_ngrams_of_many_words_match_those_of_each():
-    words = ["a", "the", "ñandú🙂", "the" * 50, "x"]
-    found = nq.WordGrams(pa.array(words))
-    grams = [found.grams[i] for i in found.which]
-    assert [grams[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:])] == [nq.word_ngrams(w) for w in words]
-    assert nq.WordGrams(pa.array([], pa.string())).grams == []
+@pytest.mark.parametrize("block", [7, 1 << 20])
+def test_ngrams_of_many_texts_match_those_of_each(monkeypatch, block):
+    monkeypatch.setattr(nq, "BLOCK", block)
+    texts = ["a", "", "the  cat\nsat", "ñandú🙂 the", " ", "the" * 50, "x"]
+    plain = [nq.text_ngrams(" ".join(t.split())) for t in texts]
+    words = nq.WordTable(pa.array(texts, pa.large_string()))
+    counted = Counter()
+    for row in nq.TextGrams(words).counted(nq.np.ones(len(texts), int)).to_pylist():
+        counted[row["gram"]] += row["n"]
+    assert counted == Counter(g for grams in plain for g in grams) and "e cat" in counted
+    grams = sorted(counted)
+    hashes = nq._mixed(nq._code_points("".join(grams)), nq.np.arange(len(grams)) * 5, 5)
+    order = nq.np.argsort(hashes)
+    got = nq.TextGrams(words).sums(hashes[order], order.astype(float), len(texts))
+    assert got.tolist() == [[sum(map(grams.index, found)), len(found)] for found in plain]
 
 
 def test_model_matches_the_formulas(spark):
     text = "the then there other others this that these those hat heat tea eat ate the the then"
-    docs = spark.createDataFrame([(text,), (None,), ("",)], "text string")
-    model = nq.fit_ngram_model(docs)
-    levels = {5: Counter(g for w in text.split() for g in nq.word_ngrams(w))}
+    other = "zebra heat the zebra"
+    docs = spark.createDataFrame([(text,), (None,), ("",), (other,), (other,)], "text string")
+    levels = {5: Counter(g for t in (text, other) for g in nq.text_ngrams(t))}
     for n in (4, 3, 2, 1):
         levels[n] = Counter(g[1:] for g in levels[n + 1])
 
@@ -68,11 +77,19 @@ def test_model_matches_the_formulas(spark):
         own = (after[gram] - taken[gram]) / sum(after.values()) if gram in after else 0
         return own + sum(taken.values()) / sum(after.values()) * chance(gram[1:])
 
-    for word in ("the", "heat", "zebra", "eat"):
-        expected = sum(math.log(chance(g)) for g in nq.word_ngrams(word))
-        assert model.word_scores(pa.array([word]))[0] == pytest.approx([expected, len(word) + 1], rel=1e-4)
-    after_t = sum(math.exp(model.log_probabilities(["   t" + c])[0]) for c in levels[1])
-    assert after_t == pytest.approx(1, abs=0.05)
+    counts = spark.createDataFrame(list(levels[5].items()), "gram string, n long")
+    got = {r.gram: r.log_p for r in nq.log_probabilities(counts).collect()}
+    assert got == pytest.approx({g: math.log(chance(g)) for g in levels[5]}, rel=1e-9)
+    scored = {r.text: r.q.log_perplexity for r in nq.with_perplexity(docs, "q").collect()}
+    expected = {t: -sum(math.log(chance(g)) for g in nq.text_ngrams(t)) / (len(t) + 1) for t in (text, other)}
+    assert scored == pytest.approx(expected | {None: 0, "": 0}, rel=1e-9)
+
+
+def test_model_keeps_every_ngram_apart(spark):
+    # Made up for the test: more distinct n-grams than a table of 2^21 places could tell apart.
+    counts = spark.range(3_000_000).selectExpr("lpad(conv(id, 10, 36), 5, '0') gram", "1 + id % 3 n")
+    found = nq.log_probabilities(counts)
+    assert found.select("gram").distinct().count() == 3_000_000
 
 
 def test_rules_keep_prose_and_reject_noise(spark):
