@@ -2,7 +2,7 @@
 
 Curated rules block or allow a host with its subdomains and a path below it.
 The urls they decide are labelled examples: frequent combinations of url tokens
-(host labels by their place from the end, path parts) that go with a verdict
+(host labels, path parts) that go with a verdict
 become association rules, pruned by support and confidence, and decide urls
 that no curated rule fits. Everything is DataFrame work and runs in the JVM.
 """
@@ -23,8 +23,6 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
 #: Tokens in a rule at most.
 MAX_TOKENS = 3
-#: Host labels and path parts of a url that become tokens; later path parts name single pages.
-HOST_LABELS, PATH_PARTS = 4, 3
 #: Rules, or token sets with a verdict, up to which they are sent to every executor; more are joined by shuffling.
 BROADCAST_RULES = 100_000
 
@@ -54,11 +52,11 @@ def curated_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens of a url: its last host labels and first path parts, marked with their kind."""
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_LABELS)
-    parts = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, PATH_PARTS)
-    hosts = F.transform(F.filter(labels, lambda x: x != ""), lambda x: F.concat(F.lit("host:"), x))
-    paths = F.transform(F.filter(parts, lambda p: ~p.rlike(r"^\d+$")), lambda p: F.concat(F.lit("path:"), p))
+    """Distinct tokens of a url: its host labels and the path parts that are not numbers, marked with their kind."""
+    labels = F.filter(F.reverse(F.split(host, r"\.")), lambda x: x != "")
+    parts = F.filter(F.split(path, "/"), lambda p: (p != "") & ~p.rlike(r"^\d+$"))
+    hosts = F.transform(labels, lambda x: F.concat(F.lit("host:"), x))
+    paths = F.transform(parts, lambda p: F.concat(F.lit("path:"), p))
     return F.array_distinct(F.concat(hosts, paths))
 
 

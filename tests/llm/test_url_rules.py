@@ -65,3 +65,14 @@ def test_mined_rules_decide_open_urls(spark):
         .otherwise(F.when(F.col("id") % 2 == 0, ".com/casino/").otherwise(".com/news/")), F.col("id")).alias("url"))
     got = ur.judge_urls(pages, RULES).filter("page_id % 3 = 2").groupBy((F.col("page_id") % 2).alias("odd"), "verdict").count().collect()
     assert {(r.odd, r.verdict) for r in got} == {(0, "block"), (1, "allow")}
+
+
+def test_parts_after_a_date_decide_open_urls(spark):
+    day = "/2024/05/12/"
+    pages = spark.range(600).select(F.col("id").alias("page_id"), F.concat(
+        F.lit("http://a.b.c.h"), F.col("id") % 7, F.when(F.col("id") % 3 == 0, f".net{day}casino/win/").when(F.col("id") % 3 == 1, f".org/fr{day}news/")
+        .otherwise(F.when(F.col("id") % 2 == 0, f".com{day}casino/win/").otherwise(f".com{day}news/")), F.col("id")).alias("url"))
+    got = ur.judge_urls(pages, RULES).filter("page_id % 3 = 2").groupBy((F.col("page_id") % 2).alias("odd"), "verdict").count().collect()
+    assert {(r.odd, r.verdict) for r in got} == {(0, "block"), (1, "allow")}
+    tokens = spark.range(1).select(ur.url_tokens(F.lit("casino.a.b.c.com"), F.lit("/1/x/2/y/z/w"))).first()[0]
+    assert set(tokens) == {"host:casino", "host:a", "host:b", "host:c", "host:com", "path:x", "path:y", "path:z", "path:w"}
