@@ -25,19 +25,28 @@ from loanrisk.llm.text_columns import free_name, with_text_columns
 UNKNOWN = "und"
 #: Labelled documents of one language that its pieces are counted from (about; chosen by a hash of the text).
 DOCUMENTS_PER_LANGUAGE = 4_000
-#: Share of the labelled documents below which a label is taken for a mistake; it bounds the number of languages.
-LEAST_SHARE = 1e-4
+#: Languages that texts are compared with at once.
+LANGUAGES_AT_ONCE = 32
 #: Added to every piece's count.
 SMOOTHING = 0.1
 
 
 @dataclass
 class LanguageModel:
-    """Languages in alphabetical order and their log piece probabilities, one column each."""
+    """Languages in alphabetical order, and how often (``n``) each ``piece`` was seen in the language with that number."""
     languages: list[str]
-    log_p: np.ndarray
+    language: np.ndarray
+    piece: np.ndarray
+    n: np.ndarray
     model_file: str
 
+    def log_p(self, first: int, size: int) -> np.ndarray:
+        """Log probabilities of all ``size`` pieces in the languages from number ``first``, one column each."""
+        own = (self.language >= first) & (self.language < first + LANGUAGES_AT_ONCE)
+        counts = np.full((size, min(LANGUAGES_AT_ONCE, len(self.languages) - first)), SMOOTHING)
+        counts[self.piece[own], self.language[own] - first] += self.n[own]
+        return np.log(counts / counts.sum(axis=0))
+
 
 def _letters(words: pa.Array) -> pa.Array:
     """Each word's letters in lower case."""
@@ -51,11 +60,10 @@ def fit_language_model(labelled: DataFrame, model_file: str, per_language: int =
     ``per_language`` documents is learned from about that many of them.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count()
-             .withColumn("all", F.expr("sum(count) over ()")).filter(F.col("count") >= LEAST_SHARE * F.col("all")).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((load_pieces(model_file).size, 0)), model_file)
+        return LanguageModel([], *np.zeros((3, 0), dtype=np.int64), model_file)
     chance = labelled.sparkSession.createDataFrame(
         [(lang, min(1.0, per_language / n)) for lang, n in sizes.items()], "lang string, chance double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("chance") * 1_000_000
@@ -77,11 +85,10 @@ def fit_language_model(labelled: DataFrame, model_file: str, per_language: int =
                     ["lang", "piece", "n"])
 
     counted = sample.mapInArrow(run, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
-    counts = np.full((load_pieces(model_file).size, len(languages)), SMOOTHING)
     found = counted.toArrow()
-    at = np.array([languages.index(x) for x in found.column("lang").to_pylist()], dtype=np.int64)
-    counts[found.column("piece").to_numpy(), at] += found.column("n").to_numpy()
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)), model_file)
+    number = {lang: i for i, lang in enumerate(languages)}
+    at = np.array([number[x] for x in found.column("lang").to_pylist()], dtype=np.int64)
+    return LanguageModel(languages, at, found.column("piece").to_numpy(), found.column("n").to_numpy(), model_file)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, into: str, keep_text: bool = True) -> DataFrame:
@@ -101,9 +108,11 @@ def with_language(docs: DataFrame, model: LanguageModel, into: str, keep_text: b
         if not own.languages or not len(words.codes):
             return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
         letters = _letters(words.distinct)
-        chances = word_log_probabilities(load_pieces(own.model_file), with_mark(letters), own.log_p)
+        pieces, marked = load_pieces(own.model_file), with_mark(letters)
         spelt = pc.greater(pc.binary_length(letters), 0).to_numpy(zero_copy_only=False)
-        scores = words.sums(np.where(spelt[:, None], chances, 0.0))
+        scores = np.concatenate([
+            words.sums(np.where(spelt[:, None], word_log_probabilities(pieces, marked, own.log_p(first, pieces.size)), 0.0))
+            for first in range(0, len(own.languages), LANGUAGES_AT_ONCE)], axis=1)
         known = words.sums(spelt.astype(np.int64)) > 0
         best = scores.argmax(axis=1)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)

@@ -32,3 +32,13 @@ def test_odd_texts_and_clashing_columns(spark):
     assert sorted((r.language, r.lang) for r in kept.collect()) == [(1, "de"), (2, "en"), (6, "de"), (6, "de"), (7, "en"), (8, "en")]
     assert li.keep_known_languages(docs.limit(0), MODEL).count() == 0
     assert li.predict_languages(docs.limit(0), MODEL).count() == 0
+
+
+def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(li, "LANGUAGES_AT_ONCE", 1)
+    docs = spark.range(20_000).selectExpr("concat('the dog and the cat ', id) text", "'en' lang").union(
+        spark.createDataFrame([("der Hund und die Katze", "de")], "text string, lang string"))
+    model = li.fit_language_model(docs, MODEL)
+    assert model.languages == ["de", "en"]
+    asked = spark.createDataFrame([("und der Hund",), ("the cat",)], "text string")
+    assert [r.found.lang_pred for r in li.with_language(asked, model, "found").collect()] == ["de", "en"]
