@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.text_batches import text_slices
+from loanrisk.llm.text_columns import free_name
 from loanrisk.operators.components import component_members
 from loanrisk.session import materialise
 
@@ -55,15 +56,15 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashed)).tobytes(), "big")
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits) for every row; a null text counts as empty. ``bits`` is the fingerprint as a signed long."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id") -> DataFrame:
+    """(key, bits) for every row; a null text counts as empty. ``bits`` is the fingerprint as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints.view(np.int64))], [key, "bits"])
 
-    ids = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(ids, F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, bits long")
+    ids = F.col(key).cast("long").alias(key)
+    return docs.select(ids, F.col("text").cast("string").alias("text")).mapInArrow(run, f"`{key}` long, bits long")
 
 
 def _masks(levels: int, max_bits: int, shift: int) -> list[int]:
@@ -183,6 +184,12 @@ def _links_of_groups(keyed: DataFrame, depth: int, max_bits: int) -> DataFrame:
     return keyed.select("pair", "diff", "bits").groupBy("pair", "diff").applyInArrow(run, "a long, b long")
 
 
+def _with_roots(groups: DataFrame, max_bits: int) -> DataFrame:
+    """``groups``, one row for each of ``bits``, with the fingerprint ``root`` that names their component."""
+    members = component_members(fingerprint_links(groups, max_bits))
+    return groups.join(members, F.col("bits") == F.col("node"), "left").withColumn("root", F.coalesce("component", "bits"))
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -195,18 +202,24 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
     """
     prints = materialise(with_fingerprints(docs, shingle_words), "fingerprints")
     groups = materialise(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
-    members = component_members(fingerprint_links(groups, max_bits))
-    named = groups.join(members, F.col("bits") == F.col("node"), "left").withColumn("root", F.coalesce("component", "bits"))
+    named = _with_roots(groups, max_bits)
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (prints.join(named.join(lowest, "root").select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def one_per_component(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents with the smallest doc_id of their component; all columns are kept.
+    """One row of each component, with all its columns: that with the smallest doc_id.
 
-    Of rows that share that doc_id every one is kept: a doc_id names one document.
+    Rows without a doc_id come last. Of rows that share the doc_id the first
+    stored one is kept.
     """
-    found = near_duplicate_components(docs, shingle_words, max_bits)
-    kept = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long") == F.col("kept_id"), "left_semi")
+    row = free_name(docs, "row_number")
+    stored = materialise(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    # The doc_id is joined to the fingerprints by the stored number, so that repeated and missing ones stay apart.
+    prints = with_fingerprints(stored, shingle_words, row).join(
+        stored.select(row, F.col("doc_id").cast("long").alias("id")), row)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col(row).alias("row"))).alias("first")
+    groups = materialise(prints.groupBy("bits").agg(first), "fingerprint-groups")
+    kept = _with_roots(groups, max_bits).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("kept_row"))
+    return stored.join(kept, F.col(row) == F.col("kept_row"), "left_semi").drop(row)

@@ -74,3 +74,12 @@ def test_empty_table_and_kept_documents(spark):
     assert simhash.near_duplicate_components(spark.createDataFrame([], schema)).count() == 0
     docs = spark.createDataFrame([(5, "a b c d", 1), (3, "A b c d", 2), (9, "other words are here", 3)], schema)
     assert sorted(r.doc_id for r in simhash.one_per_component(docs).collect()) == [3, 9]
+
+
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
+    rows = [(3, "a b c d", 1), (3, "a b c d", 1), (5, "A b c d", 2), (None, "a b c d", 3),
+            (None, "other words are here", 4), (None, "quite another text stands here", 5), (None, "quite another text stands here", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_number int")
+    kept = simhash.one_per_component(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.row_number for r in kept.collect()) == [1, 4, 5]
