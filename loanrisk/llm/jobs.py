@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules, warc
+from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules, warc, winnowing
 from loanrisk.sources.tables import table_path
 
 #: Environment variable with the key of pseudonyms; without it they are linked but not secret.
@@ -82,3 +82,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back, in the order of its url's capture history."""
     return warc.archive_pages(_table(spark, folder, "pages"))
+
+
+def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many words it shares with benchmark items in runs of ten, and a digest of those items."""
+    shared = winnowing.with_shared_spans(_table(spark, folder, "documents").select("doc_id", "text"),
+                                         _table(spark, folder, "benchmark"), span_words=10)
+    n_hit = F.aggregate("shared.spans", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return shared.select(
+        "doc_id", "shared.n_words", n_hit.alias("n_hit"), F.size("shared.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.sort_array("shared.items")), 256).alias("items_sha256"),
+        (F.size("shared.spans") > 0).alias("contaminated"), F.col("shared.spans").alias("spans"))
