@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import hash_search, language_id, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules, warc, winnowing
+from loanrisk.llm import hash_search, language_id, lexical_search, ngram_quality, packing, piece_sampling, pseudonyms, rule_ensemble, simhash, url_rules, warc, winnowing
 from loanrisk.sources.tables import table_path
 
 #: Environment variable with the key of pseudonyms; without it they are linked but not secret.
@@ -93,3 +93,8 @@ def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame
         "doc_id", "shared.n_words", n_hit.alias("n_hit"), F.size("shared.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.sort_array("shared.items")), 256).alias("items_sha256"),
         (F.size("shared.spans") > 0).alias("contaminated"), F.col("shared.spans").alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item's words."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)

@@ -14,7 +14,6 @@ more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.llm.item_blocks import BLOCK_BYTES, item_blocks
 from loanrisk.llm.text_columns import free_name, with_text_columns
 from loanrisk.llm.word_hashes import HashedWords, runs
 from loanrisk.session import materialise
 
-#: UTF-8 bytes of items that are compared in one pass over the documents, unless one item alone is longer.
-BLOCK_BYTES = 16 << 20
-
 SPANS = "array<struct<start:int,stop:int>>"
 
 
@@ -135,17 +132,6 @@ class ItemIndex:
         }
 
 
-def _item_blocks(items: DataFrame, limit: int) -> Iterator[tuple[bool, pa.Array, pa.Array]]:
-    """(whether it is the last, names, texts) of blocks of about ``limit`` bytes that hold all distinct items."""
-    rows = items.select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("string").alias("text")) \
-        .filter(F.col("text").isNotNull()).distinct()
-    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    blocks = max(1, -(-size // limit))
-    for i in range(blocks):
-        block = rows.filter(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == i).toArrow()
-        yield i == blocks - 1, *(pa.chunked_array(block.column(c), pa.string()).combine_chunks() for c in ("name", "text"))
-
-
 def _joined(spans: Column) -> Column:
     """Overlapping and adjoining spans as one."""
     def add(done: Column, span: Column) -> Column:
@@ -172,7 +158,7 @@ def with_shared_spans(docs: DataFrame, items: DataFrame, into: str = "shared", s
     """
     columns = [c for c in docs.columns if c != "text"]
     found = []
-    for last, names, texts in _item_blocks(items, block_bytes):
+    for last, names, texts in item_blocks(items, block_bytes):
         found.append(free_name(docs, f"{into}_{len(found)}"))
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(names, texts, span_words))
         docs = with_text_columns(docs, found[-1], f"n_words long, spans {SPANS}, items array<string>",
