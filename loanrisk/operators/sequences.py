@@ -1,4 +1,4 @@
-"""Consecutive pairs in a per-key order, without one task per key.
+"""Numbers and consecutive pairs of rows in an order, without one task per key.
 
 Ordering all of a key's rows with a window sends the whole key to one task,
 which breaks down when one key holds a large share of the rows. Here the
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.session import materialise
+
 
 def consecutive_pairs(df: DataFrame, key: str, day: str, tie_break: Sequence[str],
                       value: str) -> DataFrame:
@@ -35,3 +37,26 @@ def consecutive_pairs(df: DataFrame, key: str, day: str, tie_break: Sequence[str
                           F.row_number().over(across_days).alias("__rn"))
               .filter(F.col("__rn") > 1).drop("__rn"))
     return inside.unionByName(across)
+
+
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` with a column ``name`` of gapless numbers from 0 in the given order, stored.
+
+    Rows are sorted over all tasks by ranges of ``order``, so no task holds more
+    than its range even if one key has most of the rows; equal rows are split
+    too. Each task's first number comes from the row counts of the tasks before.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.select("*", F.monotonically_increasing_id().alias("__row"), *(k.alias(f"__k{i}") for i, k in enumerate(keys)))
+    by = [*(f"__k{i}" for i in range(len(keys))), "__row"]
+    stored = materialise(ranged.repartitionByRange(*by).sortWithinPartitions(*by).drop(*by)
+                         .withColumn("__at", F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright("__at", 33)  # the identifiers hold the task's number above the row's
+    before, firsts = 0, []
+    for row in sorted(stored.groupBy(task.alias("task")).agg(F.count("__at").alias("n")).collect()):
+        firsts.append((row["task"], before))
+        before += row["n"]
+    offsets = df.sparkSession.createDataFrame(firsts, "__task long, __first long")  # one row per task
+    in_task = F.col("__at") - F.shiftleft(F.col("__task"), 33)
+    return (stored.join(F.broadcast(offsets), task == F.col("__task"))
+            .select(*df.columns, (F.col("__first") + in_task).alias(name)))
