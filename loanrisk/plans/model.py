@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.encoders import decision, probability_pct
+from loanrisk.operators import explain as X
 from loanrisk.operators import features as FE
 from loanrisk.operators import integrity as I
 from loanrisk.operators import model as M
@@ -307,22 +308,31 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
     """Score every loan of the book and append dated predictions."""
     model_dir = model_dir or saved_model(spark, folder)
     model, _, _ = load_model(spark, model_dir)
+    book = portfolio_features(spark, folder, snapshot_date)
+    _report_missing(book, "portfolio scoring")
+    scored = M.predict(model, book, threshold).select("loan_id", "probability_default", F.lit(None).cast("string").alias("explain_json"))
+    return store_predictions(spark, folder, model_dir, scored, snapshot_date, threshold, out_dir)
+
+
+def store_predictions(spark: SparkSession, folder: str, model_dir: str, scored: DataFrame, snapshot_date: dt.date,
+                      threshold: float, out_dir: str | None) -> DataFrame:
+    """Append dated predictions for (loan_id, probability_default, explain_json); returns them without their ids.
+
+    They are checked against the predictions table's rules before anything is
+    appended. A loan that the run has scored at this date already is not added
+    again.
+    """
     # Predictions point to the training run of the model, not to later evaluation runs.
     run_id = (model_runs(spark, model_dir).filter(F.col("model_name") == MODEL_NAME)
               .orderBy(F.col("run_date").desc()).first()["run_id"])
-    book = portfolio_features(spark, folder, snapshot_date)
-    _report_missing(book, "portfolio scoring")
-    scored = M.predict(model, book, threshold)
     rows = scored.select(
         "loan_id", F.lit(run_id).alias("run_id"), F.lit(snapshot_date).alias("snapshot_date"),
         F.round(F.col("probability_default").cast("decimal(20,10)"), 4).cast("decimal(6,4)").alias("probability"),
         F.lit(threshold).cast("decimal(6,4)").alias("threshold"),
-        (F.col("probability_default") > threshold).alias("predicted_label"),
-        F.lit(None).cast("string").alias("explain_json"))
+        (F.col("probability_default") > threshold).alias("predicted_label"), "explain_json")
     out_dir = out_dir or new_run_dir(spark, "predictions")
     staged = materialise(rows.select(F.expr("uuid()").alias("prediction_id"), "*", F.current_timestamp().alias("created_at"))
                          .select(*TABLES["predictions"].columns), "staged_predictions")
-    # The new rows are checked against the predictions table's rules before anything is appended.
     (loans,) = tables(spark, folder, "loans")
     frames = {"predictions": staged, "loans": loans, "model_runs": model_runs(spark, model_dir)}
     bad = (I.row_violations(staged, TABLES["predictions"]).count() + I.orphans(frames, TABLES["predictions"]).count())
@@ -332,6 +342,23 @@ def score_portfolio_loans(spark: SparkSession, folder: str, model_dir: str | Non
     return staged.select("loan_id", "run_id", "snapshot_date", "probability", "threshold", "predicted_label", "explain_json")
 
 
+def explain_portfolio_scores(spark: SparkSession, folder: str, model_dir: str | None = None, snapshot_date: dt.date = AS_OF,
+                             threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """How far each feature moves every loan's default probability from that of the book's typical applicant.
+
+    The loans' predictions are stored with their explanation as JSON.
+    """
+    model_dir = model_dir or saved_model(spark, folder)
+    model, _, _ = load_model(spark, model_dir)
+    book = portfolio_features(spark, folder, snapshot_date)
+    # Scoring is most of the work: the loans are spread over all tasks before each becomes many applicants.
+    spread = book.repartition(spark.sparkContext.defaultParallelism * 4, "loan_id")
+    explained = materialise(X.shapley_values(spread, X.typical_applicant(book), lambda rows: M.predict(model, rows)), "explained_scores")
+    scored = explained.select("loan_id", F.col("probability").alias("probability_default"), X.explanation_json().alias("explain_json"))
+    store_predictions(spark, folder, model_dir, scored, snapshot_date, threshold, out_dir)
+    return X.by_feature(explained)
+
+
 def feature_snapshot(spark: SparkSession, folder: str, snapshot_date: dt.date = AS_OF,
                      out_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Each loan's training features as a dated JSON document, appended to the feature store."""
