@@ -12,6 +12,8 @@ that has its match key, and the components of these links are the groups.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,15 @@ def connected_groups(customers: DataFrame) -> DataFrame:
               .select("customer_id", F.coalesce("component", "customer_id").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+
+
+def with_survivors(rows: DataFrame, merged: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """``rows`` of merged customers moved to the surviving one; ``updated_at`` of those becomes ``now``.
+
+    ``merged`` has one row (customer_id, surviving_id) for each removed customer.
+    """
+    found = rows.join(merged.withColumnRenamed("customer_id", "__removed"), F.col("customer_id") == F.col("__removed"), "left")
+    changed = {"customer_id": F.coalesce("surviving_id", "customer_id")}
+    if now is not None:
+        changed["updated_at"] = F.when(F.col("surviving_id").isNotNull(), F.lit(now)).otherwise(F.col("updated_at"))
+    return found.select(*(changed.get(c, F.col(c)).alias(c) for c in rows.columns))

@@ -84,21 +84,70 @@ def expected_losses(loans: DataFrame, predictions: DataFrame, exposures: DataFra
                     (F.col("pd").cast("double") * F.col("lgd") * F.col("outstanding_balance").cast("double")).alias("expected_loss")))
 
 
-def backtest(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
-    """Mean predicted probability and actual default rate, per model run and tenth of probability.
+def judged_predictions(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """(run_id, loan_id, probability, outcome) of predictions whose loan was observed after them.
 
-    A prediction's outcome is known if its loan was observed after it: a default
-    if any such observation says so.
+    The outcome is 1 if any such observation says that the loan defaulted, else 0.
     """
     seen = delinquencies.filter("default_flag is not null").groupBy("loan_id").agg(
         F.max("as_of_date").alias("last_seen"), F.max(F.when(F.col("default_flag"), F.col("as_of_date"))).alias("last_default"))
     judged = (predictions_once(predictions).filter("run_id is not null").join(seen, "loan_id")
               .filter(F.col("last_seen") > F.col("snapshot_date")))
     defaulted = F.coalesce(F.col("last_default") > F.col("snapshot_date"), F.lit(False)).cast("int")
+    return judged.select("run_id", "loan_id", "probability", defaulted.alias("outcome"))
+
+
+def backtest(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """Mean predicted probability and actual default rate, per model run and tenth of probability."""
     band = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
-    return judged.groupBy("run_id", band.alias("band")).agg(
+    return judged_predictions(predictions, delinquencies).groupBy("run_id", band.alias("band")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("probability").cast("double")).alias("mean_probability"),
-        F.avg(defaulted).alias("default_rate"))
+        F.avg("outcome").alias("default_rate"))
+
+
+def best_thresholds(predictions: DataFrame, delinquencies: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per model run, the threshold that would have brought the greatest gain less loss.
+
+    Loans up to the threshold are approved: those without a default count their
+    principal as gain, the others as loss. Thresholds are 0 and all predicted
+    probabilities; the smallest of equals is taken.
+    """
+    principal = loans.filter("principal_amount >= 0").select("loan_id", "principal_amount")
+    amount, zero = F.col("principal_amount"), F.lit(0).cast(TOTAL)
+    # Probabilities have four decimals, so a run has 10,001 rows at most from here on.
+    steps = judged_predictions(predictions, delinquencies).join(principal, "loan_id").groupBy("run_id", "probability").agg(
+        F.count("outcome").alias("n"), *(F.sum(F.when(F.col("outcome") == i, amount).otherwise(0)).cast(TOTAL).alias(c)
+                                         for i, c in enumerate(("gain", "loss"))))
+    none_approved = steps.select("run_id").distinct().select(
+        "run_id", F.lit(0).cast("decimal(6,4)").alias("probability"), F.lit(0).cast("long").alias("n"), zero.alias("gain"), zero.alias("loss"))
+    steps = steps.unionByName(none_approved).groupBy("run_id", "probability").agg(*(F.sum(c).alias(c) for c in ("n", "gain", "loss")))
+    up_to = Window.partitionBy("run_id").orderBy("probability")
+    sums = steps.select("run_id", F.col("probability").alias("threshold"), *(F.sum(c).over(up_to).alias(c) for c in ("n", "gain", "loss")))
+    net = F.col("gain") - F.col("loss")
+    best = F.max_by(F.struct("threshold", "n", "gain", "loss"), F.struct(net, -F.col("threshold")))
+    at_half = F.max_by(net, F.when(F.col("threshold") <= 0.5, F.col("threshold")))
+    return sums.groupBy("run_id").agg(best.alias("best"), F.max("n").alias("n_predictions"), at_half.alias("at_half")).select(
+        "run_id", "best.threshold", "n_predictions", F.col("best.n").alias("n_approved"), F.col("best.gain").cast(TOTAL).alias("gain"),
+        F.col("best.loss").cast(TOTAL).alias("loss"), F.col("at_half").cast(TOTAL).alias("net_at_half"))
+
+
+def default_survival(loans: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """Share of loans without default by days since origination, per product (the product-limit estimate).
+
+    A loan counts up to its first default, or else up to its last observation.
+    """
+    dated = loans.filter("origination_date is not null").select("loan_id", "product_type", "origination_date")
+    observed = delinquencies.filter("default_flag is not null").join(dated, "loan_id").filter("as_of_date >= origination_date")
+    ends = observed.groupBy("loan_id", "product_type", "origination_date").agg(
+        F.min(F.when(F.col("default_flag"), F.col("as_of_date"))).alias("default_date"), F.max("as_of_date").alias("last_date"))
+    day = F.datediff(F.coalesce("default_date", "last_date"), "origination_date").alias("day")
+    # One row per product and day: the calendar bounds a product's windows.
+    days = ends.groupBy("product_type", day).agg(F.count(F.lit(1)).alias("n_ends"), F.count("default_date").alias("n_defaults"))
+    later = Window.partitionBy("product_type").orderBy(F.desc("day"))
+    defaults = days.withColumn("n_at_risk", F.sum("n_ends").over(later)).filter("n_defaults > 0")
+    left = 1 - F.col("n_defaults") / F.col("n_at_risk")
+    so_far = Window.partitionBy("product_type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return defaults.select("product_type", "day", "n_at_risk", "n_defaults", F.product(left).over(so_far).alias("survival"))
 
 
 def age_loans(loans: DataFrame, schedule: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:

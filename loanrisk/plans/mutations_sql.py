@@ -83,3 +83,18 @@ UNION SELECT 'payments', payment_id, customer_id, 'removed' FROM payments JOIN l
 UNION SELECT 'delinquencies', delinquency_id, customer_id, 'removed' FROM delinquencies JOIN l USING (loan_id)
 UNION SELECT 'predictions', prediction_id, customer_id, 'detached' FROM predictions JOIN l USING (loan_id)
 """
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+SELECT account_id, coalesce(group_id, a.customer_id) AS customer_id, account_type, account_open_date, account_status, created_at,
+       CASE WHEN group_id <> a.customer_id THEN TIMESTAMPTZ '2025-06-30 00:00:00+00' ELSE updated_at END AS updated_at
+FROM accounts a LEFT JOIN ({RESOLVE_DUPLICATE_CUSTOMERS_SQL}) AS people ON people.customer_id = a.customer_id
+"""
+
+LAND_PREDICTIONS_SQL = """
+SELECT DISTINCT p.* FROM predictions p
+WHERE snapshot_date IS NOT NULL AND probability IS NOT NULL AND (explain_json IS NULL OR json_valid(explain_json))
+  AND (loan_id IS NULL OR loan_id IN (SELECT loan_id FROM loans))
+  AND (run_id IS NULL OR run_id IN (
+    SELECT run_id FROM model_runs WHERE length(model_name) <= 200 AND coalesce(length(model_version), 0) <= 50
+      AND coalesce(length(artifact_path), 0) <= 500 AND (metrics IS NULL OR json_valid(metrics))))
+"""

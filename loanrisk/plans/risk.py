@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import portfolio as P
 from loanrisk.operators import risk as R
+from loanrisk.operators.sequences import numbered
 from loanrisk.plans.common import AS_OF, tables
 from loanrisk.plans.portfolio import credit_at_origination
 from loanrisk.schemas import DELINQUENCIES
 from loanrisk.session import materialise, new_run_dir
-from loanrisk.sources.tables import append_new, table_path
+from loanrisk.sources.tables import append_new, read_if_there, table_path
 
 
 def _stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,17 @@ def backtest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return R.backtest(_stored_predictions(spark, folder), delinquencies)
 
 
+def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model run, the probability threshold that would have brought the best gain less loss."""
+    delinquencies, loans = tables(spark, folder, "delinquencies", "loans")
+    return R.best_thresholds(_stored_predictions(spark, folder), delinquencies, loans)
+
+
+def default_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans still without default by days since origination, per product."""
+    return R.default_survival(*tables(spark, folder, "loans", "delinquencies"))
+
+
 def age_loan_book(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Arrears and days past due of every loan, also appended as observations to ``out_dir``'s delinquencies.
 
@@ -53,11 +65,12 @@ def age_loan_book(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out_
     """
     loans, schedule, payments, known = tables(spark, folder, "loans", "payment_schedule", "payments", "delinquencies")
     aged = materialise(R.age_loans(loans, schedule, payments, as_of), "aged_loans")
-    last = known.agg(F.max("delinquency_id")).first()[0] or 0
     out_dir = out_dir or new_run_dir(spark, "aged_book")
-    number = F.lit(last + 1) + F.datediff(F.lit(as_of), F.lit("1970-01-01").cast("date")).cast("long") * (1 << 44)
-    observed = aged.select((number + F.monotonically_increasing_id()).alias("delinquency_id"), "loan_id",
-                           F.lit(as_of).alias("as_of_date"), "days_past_due", "default_flag",
-                           F.current_timestamp().alias("created_at")).select(*DELINQUENCIES.fieldNames())
+    added = read_if_there(spark, table_path(out_dir, "delinquencies"), schema=DELINQUENCIES)
+    ids = known.select("delinquency_id") if added is None else known.select("delinquency_id").union(added.select("delinquency_id"))
+    last = ids.agg(F.max("delinquency_id")).first()[0] or 0
+    observed = numbered(aged, ["loan_id"], "number").select(
+        (F.lit(last + 1) + F.col("number")).alias("delinquency_id"), "loan_id", F.lit(as_of).alias("as_of_date"), "days_past_due",
+        "default_flag", F.current_timestamp().alias("created_at")).select(*DELINQUENCIES.fieldNames())
     append_new(spark, observed, out_dir, "delinquencies", ("loan_id", "as_of_date"))
     return aged

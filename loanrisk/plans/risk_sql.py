@@ -65,3 +65,31 @@ SELECT loan_id, coalesce(due, 0) AS due_to_date, coalesce(paid, 0) AS paid_to_da
        coalesce(DATE '2025-06-30' - since, 0) >= 90, coalesce(DATE '2025-06-30' - since, 0) > 90
 FROM loans LEFT JOIN total USING (loan_id) LEFT JOIN paid USING (loan_id) LEFT JOIN open USING (loan_id)
 """
+
+DECISION_THRESHOLD_SQL = """
+WITH pred AS (SELECT DISTINCT prediction_id, run_id, loan_id, snapshot_date, probability FROM predictions
+              WHERE run_id IS NOT NULL AND snapshot_date IS NOT NULL AND probability BETWEEN 0 AND 1),
+judged AS (SELECT prediction_id, run_id, loan_id, any_value(probability) AS p, max(default_flag::INT) AS bad FROM pred JOIN delinquencies d USING (loan_id)
+           WHERE d.as_of_date > snapshot_date AND default_flag IS NOT NULL GROUP BY ALL),
+counted AS (SELECT run_id, p, bad, principal_amount AS amount FROM judged JOIN loans USING (loan_id) WHERE principal_amount >= 0),
+candidates AS (SELECT run_id, p AS threshold FROM counted UNION SELECT run_id, 0 FROM counted UNION SELECT run_id, 0.5 FROM counted),
+tried AS (SELECT run_id, threshold, count(*) AS n, count(*) FILTER (p <= threshold) AS approved,
+                 coalesce(sum(amount) FILTER (p <= threshold AND bad = 0), 0) AS gain, coalesce(sum(amount) FILTER (p <= threshold AND bad = 1), 0) AS loss
+          FROM candidates JOIN counted USING (run_id) GROUP BY ALL)
+SELECT run_id, threshold, n, approved, gain, loss, (SELECT gain - loss FROM tried h WHERE h.run_id = t.run_id AND h.threshold = 0.5)
+FROM tried t WHERE threshold = 0 OR (run_id, threshold) IN (SELECT (run_id, p) FROM counted)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY gain - loss DESC, threshold) = 1
+"""
+
+DEFAULT_SURVIVAL_CURVE_SQL = """
+WITH seen AS (SELECT loan_id, product_type, as_of_date - origination_date AS day, default_flag FROM delinquencies JOIN loans USING (loan_id)
+              WHERE default_flag IS NOT NULL AND as_of_date >= origination_date),
+ends AS (SELECT loan_id, any_value(product_type) AS product_type, bool_or(default_flag) AS bad,
+                coalesce(min(day) FILTER (default_flag), max(day)) AS day FROM seen GROUP BY 1),
+days AS (SELECT DISTINCT product_type, day FROM ends WHERE bad),
+counts AS (SELECT d.product_type, d.day, count(*) AS n_at_risk, count(*) FILTER (bad AND e.day = d.day) AS n_defaults
+           FROM days d JOIN ends e ON e.product_type IS NOT DISTINCT FROM d.product_type AND e.day >= d.day GROUP BY 1, 2)
+SELECT product_type, day, n_at_risk, n_defaults,
+       (SELECT product(1 - c.n_defaults / c.n_at_risk) FROM counts c WHERE c.product_type IS NOT DISTINCT FROM o.product_type AND c.day <= o.day) AS survival
+FROM counts o
+"""

@@ -123,6 +123,8 @@ class TableRules:
     max_lengths: dict[str, int] = field(default_factory=dict)
     non_negative: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
+    # Text columns that hold a JSON document.
+    documents: tuple[str, ...] = ()
     # Rows repeating the key are re-sent copies (payments, delinquencies,
     # applications) rather than conflicting records.
     copies_share_key: bool = False
@@ -175,6 +177,7 @@ TABLES: dict[str, TableRules] = {
     "predictions": TableRules(
         "predictions", PREDICTIONS,
         required=("prediction_id", "snapshot_date", "probability", "created_at"),
+        documents=("explain_json",),
         references=(Reference("run_id", "model_runs", "run_id"), Reference("loan_id", "loans", "loan_id"))),
     "feature_store": TableRules(
         "feature_store", FEATURE_STORE,
@@ -183,6 +186,7 @@ TABLES: dict[str, TableRules] = {
     "model_runs": TableRules(
         "model_runs", MODEL_RUNS,
         required=("run_id", "model_name", "run_date"),
+        documents=("metrics",),
         max_lengths={"model_name": 200, "model_version": 50, "artifact_path": 500}),
 }
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanrisk.schemas import schema_of
 
@@ -94,14 +95,14 @@ COLUMN_DEFAULTS = {
 _NOW_COLUMNS = ("created_at", "updated_at", "run_date")
 
 
-def apply_defaults(df: DataFrame, name: str, now=None) -> DataFrame:
+def apply_defaults(df: DataFrame, name: str, now=None, schema: StructType | None = None) -> DataFrame:
     """Shape ``df`` as table ``name``: cast present columns, fill omitted ones with defaults.
 
     Omitted timestamp columns (created_at, updated_at, run_date) take ``now``
     (the current time when not given); other omitted columns take their
-    declared default or NULL.
+    declared default or NULL. ``schema`` can replace the declared one.
     """
-    schema = schema_of(name)
+    schema = schema or schema_of(name)
     now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     cols = []
     for field in schema.fields:

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ("customers", "accounts", "loans", "payments", "credit_history", "delinquencies",
-               "loan_applications", "score_requests", "loan_changes", "payment_schedule", "predictions", "customer_changes")
+               "loan_applications", "score_requests", "loan_changes", "payment_schedule", "predictions", "customer_changes", "model_runs")
 
 
 def duckdb_result(folder: str, sql: str) -> list[tuple]:

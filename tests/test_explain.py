@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanrisk.operators import explain as X
 from loanrisk.plans import model as PM
 
-SCHEMA = "loan_id long, principal_amount decimal(14,2), term_months int, age int, gender string, job string, product_type string"
+SCHEMA = "loan_id long, principal_amount double, term_months int, age int, gender string, job string, product_type string"
 
 
 def _score(amount, term, age, gender, job, product):
@@ -39,9 +39,9 @@ def _by_orders(own, reference):
 
 
 def test_contributions_are_mean_effects_over_all_orders(spark):
-    rows = [(1, 500, 12, 40, "female", "B", "car"), (2, 5000, 48, 20, "male", "A", "car"), (3, None, 24, None, "male", None, "tv"),
-            (4, 2000, 12, 25, "female", "A", "tv"), (5, 5000, 48, 20, "male", "A", "car"), (6, None, None, None, None, None, None)]
-    reference = X.typical_applicant(spark.createDataFrame([(0, 500, 12, 40, "female", "B", "car")], SCHEMA))
+    rows = [(1, 500.0, 12, 40, "female", "B", "car"), (2, 5000.0, 48, 20, "male", "A", "car"), (3, None, 24, None, "male", None, "tv"),
+            (4, 2000.0, 12, 25, "female", "A", "tv"), (5, 5000.0, 48, 20, "male", "A", "car"), (6, None, None, None, None, None, None)]
+    reference = X.typical_applicant(spark.createDataFrame([(0, 500.0, 12, 40, "female", "B", "car")], SCHEMA))
     explained = X.shapley_values(spark.createDataFrame(rows, SCHEMA), reference, _score_rows)
     got = {r.loan_id: r for r in explained.collect()}
     assert len(got) == len(rows)
