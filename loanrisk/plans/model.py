@@ -12,6 +12,8 @@ import hashlib
 import inspect
 import json
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from loanrisk.operators import explain as X
 from loanrisk.operators import features as FE
 from loanrisk.operators import integrity as I
 from loanrisk.operators import model as M
+from loanrisk.operators.behaviour import behaviour_training_set
+from loanrisk.operators.drift import stability_index
 from loanrisk.operators.requests import distinct_requests
 from loanrisk.operators.requests import validate_requests as validate
 from loanrisk.plans.common import AS_OF, log, read_analysis_frame, tables
@@ -104,6 +108,14 @@ def _report_missing(df: DataFrame, what: str) -> int:
     return missing
 
 
+def _fit(rows: DataFrame, vocab: FE.Vocabulary, forest: dict) -> PipelineModel:
+    """Encoder, imputer and class-balanced forest fitted on ``rows``."""
+    inputs = [*(f"f_{c}" for c in FE.MODEL_NUMERIC_INPUTS), "gender_numeric", "categories"]
+    return M.fit_pipeline([*FE.model_encoder(vocab), M.median_imputer(FE.MODEL_NUMERIC_INPUTS)],
+                          M.with_weights(rows, M.class_weights(rows)), inputs, len(vocab.feature_columns()),
+                          **{k: forest[k] for k in ("num_trees", "max_depth", "max_bins", "seed")})
+
+
 def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_OF,
           test_size: float = 0.2, seed: int = 42, forest: dict | None = None) -> DataFrame:
     """Split, fit on the training rows only, evaluate on the test rows, save and log.
@@ -123,14 +135,8 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
     split = materialise(M.stratified_split(apps, "delinquency_id", FE.LABEL, test_size, seed), "training_split")
     M.warn_split_loans(split)
     _report_missing(split, "training")
-    train_rows = split.filter(F.col("split") == "train")
-    weights = M.class_weights(train_rows)
-    features = vocab.feature_columns()
-    inputs = [*(f"f_{c}" for c in FE.MODEL_NUMERIC_INPUTS), "gender_numeric", "categories"]
-    model = M.fit_pipeline([*FE.model_encoder(vocab), M.median_imputer(FE.MODEL_NUMERIC_INPUTS)],
-                           M.with_weights(train_rows, weights), inputs, len(features),
-                           **{k: forest[k] for k in ("num_trees", "max_depth", "max_bins", "seed")})
-    save_model(spark, model, vocab, features, model_dir)
+    model = _fit(split.filter(F.col("split") == "train"), vocab, forest)
+    save_model(spark, model, vocab, vocab.feature_columns(), model_dir)
     scored = M.predict(model, split.filter(F.col("split") == "test")).select(
         F.col(FE.LABEL).alias("truth"), F.col("prediction_label").alias("prediction"))
     metrics = M.metrics_long(scored).cache()
@@ -165,11 +171,15 @@ def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, FE.V
 def log_run(spark: SparkSession, model_dir: str, metrics: DataFrame, confusion: DataFrame,
             name: str, version: str) -> str:
     """Append a model run (id, name, version, metrics JSON with the confusion matrix, path)."""
-    doc = {
+    return log_document(spark, model_dir, {
         "metrics": [{"metric": r["metric"], "class": r["class"], "value": r["value"]}
                     for r in metrics.collect()],
         "confusion_matrix": [[r["truth"], r["prediction"], r["n"]] for r in confusion.collect()],
-    }
+    }, name, version)
+
+
+def log_document(spark: SparkSession, model_dir: str, doc: dict, name: str, version: str) -> str:
+    """Append a model run whose metrics are ``doc``; returns its id."""
     run_id = str(uuid.uuid4())
     row = [(run_id, name, version, dt.datetime.now(dt.timezone.utc), json.dumps(doc), model_dir)]
     runs = spark.createDataFrame(row, TABLES["model_runs"].schema)
@@ -241,6 +251,59 @@ def train_default_model(spark: SparkSession, folder: str, model_dir: str | None
     return metrics
 
 
+def select_default_model(spark: SparkSession, folder: str, model_dir: str | None = None, as_of: dt.date = AS_OF,
+                         depths: Sequence[int] = (5, 10, 30), n_folds: int = 3, seed: int = 42) -> DataFrame:
+    """Choose the forest's depth by cross-validation, then fit and save the best one on all rows.
+
+    All rows of a customer are in one fold, so no model is measured on a
+    borrower that it has seen. Returns (max_depth, fold, n_rows, n_defaults,
+    auc, chosen). Scoring jobs use the saved model when they are given its
+    ``model_dir``.
+    """
+    loans, accounts = tables(spark, folder, "loans", "accounts")
+    owners = loans.select("loan_id", "account_id").join(accounts.select("account_id", "customer_id"), "account_id").drop("account_id")
+    rows = FE.application_features(labelled_frame(spark, folder), as_of).join(owners, "loan_id")
+    rows = materialise(M.with_folds(rows, "customer_id", n_folds, seed), "folds")
+    sizes = {r["fold"]: r for r in rows.groupBy("fold").agg(F.count(FE.LABEL).alias("n"), F.sum(FE.LABEL).alias("defaults")).collect()}
+    if not sizes:
+        raise ValueError("no observation has a default_flag to learn from")
+    vocab = FE.fit_vocabulary(rows)
+    scored = []
+    for depth in depths:
+        for fold in sizes if len(sizes) > 1 else ():
+            model = _fit(rows.filter(F.col("fold") != fold), vocab, {**FOREST, "max_depth": depth, "seed": seed})
+            scored.append(M.predict(model, rows.filter(F.col("fold") == fold)).select(
+                F.lit(depth).alias("max_depth"), "fold", FE.LABEL, "probability_default"))
+    areas = {}
+    if scored:
+        stored = materialise(reduce(DataFrame.unionByName, scored), "cross_validation")
+        areas = {(r["max_depth"], r["fold"]): r["auc"]
+                 for r in M.area_under_roc(stored, ["max_depth", "fold"], "probability_default", FE.LABEL).collect()}
+    best = M.best_candidate({d: [areas.get((d, f)) for f in range(n_folds)] for d in depths})
+    model_dir = model_dir or new_run_dir(spark, "selected_model")
+    save_model(spark, _fit(rows, vocab, {**FOREST, "max_depth": best, "seed": seed}), vocab, vocab.feature_columns(), model_dir)
+    out = [(d, f, sizes[f]["n"] if f in sizes else 0, sizes[f]["defaults"] if f in sizes else 0, areas.get((d, f)), d == best)
+           for d in depths for f in range(n_folds)]
+    names = ("max_depth", "fold", "n_rows", "n_defaults", "auc", "chosen")
+    log_document(spark, model_dir, {"cross_validation": [dict(zip(names, row)) for row in out]}, MODEL_NAME, MODEL_VERSION)
+    return spark.createDataFrame(out, "max_depth int, fold int, n_rows long, n_defaults long, auc double, chosen boolean")
+
+
+def build_behaviour_training_set(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 12, 31),
+                                 out_dir: str | None = None) -> DataFrame:
+    """Loan behaviour as known at ``cutoff`` and what followed, written together with the cut-off date."""
+    rows = behaviour_training_set(*tables(spark, folder, "loans", "accounts", "payments", "credit_history", "delinquencies"), cutoff)
+    out_dir = out_dir or new_run_dir(spark, "behaviour_training_set")
+    write_table(rows.withColumn("cutoff", F.lit(cutoff)), out_dir, "behaviour_training_set")
+    return read_written(spark, out_dir, "behaviour_training_set").drop("cutoff")
+
+
+def request_drift(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How far the mix of valid scoring requests has moved from the training rows, feature by feature."""
+    training = materialise(FE.application_features(labelled_frame(spark, folder), as_of), "drift_training")
+    return stability_index(training, validate_requests(spark, folder).filter("valid"))
+
+
 def log_model_run(spark: SparkSession, folder: str) -> DataFrame:
     """The model-run record of the stored model for ``folder``."""
     return model_runs(spark, saved_model(spark, folder))
