@@ -31,11 +31,6 @@ def risk_to_flag(risk: Column) -> Column:
     return F.when(risk == "Risk", F.lit(True)).when(risk == "No Risk", F.lit(False))
 
 
-def encode_gender(gender: Column) -> Column:
-    """1 for exactly 'male'; 0 for anything else, NULL and 'Male' included."""
-    return gender.eqNullSafe("male").cast("int")
-
-
 def flag_to_target(flag: Column) -> Column:
     return flag.cast("int")
 

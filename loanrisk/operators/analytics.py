@@ -142,8 +142,9 @@ def histogram(frame: DataFrame, value: str = "principal_amount", bins: int = 50)
 def _kde(values: DataFrame, params: dict, points: int) -> DataFrame:
     """(cls, point, x, density): Gaussian kernel density per class, from (cls, x, w) of distinct values.
 
-    ``params`` has the kernel of each class. Every grid point is one sum, so a
-    value is read once and no row is multiplied.
+    ``params`` has the kernel of each class. Each distinct value adds to every
+    grid point; that is summed before the shuffle, which moves one row per
+    class and point.
     """
     def of_class(name: str) -> Column:
         found = F.lit(None).cast("double")
@@ -153,14 +154,11 @@ def _kde(values: DataFrame, params: dict, points: int) -> DataFrame:
 
     known = values.select("cls", "x", "w", *[of_class(n).alias(n) for n in ("start", "step", "h")]).filter(F.col("h").isNotNull())
 
-    def term(j: int) -> Column:
-        z = (F.col("x") - (F.col("start") + j * F.col("step"))) / F.col("h")
-        return F.sum(F.col("w") * F.exp(-(z * z) / 2))
-
-    summed = known.groupBy("cls").agg(F.array(*[term(j) for j in range(points)]).alias("sums"))
-    return (summed.select("cls", F.posexplode("sums").alias("point", "total"))
-            .select("cls", "point", (of_class("start") + F.col("point") * of_class("step")).alias("x"),
-                    (F.col("total") * of_class("norm")).alias("density")))
+    z = (F.col("x") - (F.col("start") + F.col("point") * F.col("step"))) / F.col("h")
+    summed = (known.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+              .groupBy("cls", "point").agg(F.sum(F.col("w") * F.exp(-(z * z) / 2)).alias("total")))
+    return summed.select("cls", "point", (of_class("start") + F.col("point") * of_class("step")).alias("x"),
+                         (F.col("total") * of_class("norm")).alias("density"))
 
 
 def _kde_params(stats_row, widen: float, points: int, scale_to_bins: int | None = None) -> dict | None:

@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.encoders import age_from_birth_date
+from loanrisk.functions.encoders import age_from_birth_date, flag_to_target
+from loanrisk.operators.sequences import numbered
 
 CATEGORY_COLUMNS = ("job", "product_type")
 NUMERIC_FEATURES = ("principal_amount", "term_months", "age", "gender_numeric")
@@ -88,9 +89,10 @@ def category_values(frame: DataFrame) -> DataFrame:
 
 def vocabulary_rows(frame: DataFrame) -> DataFrame:
     """The vocabulary as reported: one row per (source_column, value), numbered by code point."""
-    order = Window.partitionBy("source_column").orderBy("value")
-    position = (F.row_number().over(order) - 1).alias("position")
-    return category_values(frame).select("source_column", "value", position).select(
+    placed = numbered(category_values(frame), ["source_column", "value"], "number")
+    first = placed.groupBy("source_column").agg(F.min("number").alias("first"))  # one row per category column
+    position = (F.col("number") - F.col("first")).cast("int").alias("position")
+    return placed.join(F.broadcast(first), "source_column").select("source_column", "value", position).select(
         "*", (F.col("position") == 0).alias("is_baseline"),
         F.when(F.col("position") > 0, F.concat_ws("_", "source_column", "value")).alias("dummy_column"))
 
@@ -168,7 +170,7 @@ def application_features(frame: DataFrame, as_of: dt.date) -> DataFrame:
         "principal_amount", "term_months",
         age_from_birth_date(F.col("birth_date"), as_of).alias("age"),
         "gender", "job", "product_type",
-        *([F.col("default_flag").cast("int").alias(LABEL)] if "default_flag" in frame.columns else []))
+        *([flag_to_target(F.col("default_flag")).alias(LABEL)] if "default_flag" in frame.columns else []))
 
 
 def training_set(frame: DataFrame, vocab: Vocabulary, as_of: dt.date) -> DataFrame:

@@ -31,6 +31,7 @@ from loanrisk.operators.requests import validate_requests as validate
 from loanrisk.plans.common import AS_OF, log, read_analysis_frame, tables
 from loanrisk.schemas import TABLES
 from loanrisk.session import materialise, new_run_dir, work_dir
+from loanrisk.sources.files import read_training_set, write_training_set
 from loanrisk.sources.tables import append_new, read_if_there, read_written, table_path, write_table
 
 MODEL_NAME = "default_random_forest"
@@ -64,9 +65,9 @@ def build_training_set(spark: SparkSession, folder: str, out_dir: str | None = N
     labelled = FE.labelled_rows(frame)
     vocab = FE.fit_vocabulary(labelled)
     out_dir = out_dir or new_run_dir(spark, "training_set")
-    write_table(FE.training_set(frame, vocab, as_of), out_dir, "training_set")
+    write_training_set(FE.training_set(frame, vocab, as_of), table_path(out_dir, "training_set"))
     write_table(vocab.to_frame(spark), out_dir, "vocabulary")
-    stored = read_written(spark, out_dir, "training_set")
+    stored = read_training_set(spark, table_path(out_dir, "training_set"))
     repeated = stored.groupBy("loan_id").count().filter("count > 1").count()
     if repeated:
         log.warning("training set: %d loans appear on more than one row", repeated)
@@ -293,9 +294,9 @@ def build_behaviour_training_set(spark: SparkSession, folder: str, cutoff: dt.da
                                  out_dir: str | None = None) -> DataFrame:
     """Loan behaviour as known at ``cutoff`` and what followed, written together with the cut-off date."""
     rows = behaviour_training_set(*tables(spark, folder, "loans", "accounts", "payments", "credit_history", "delinquencies"), cutoff)
-    out_dir = out_dir or new_run_dir(spark, "behaviour_training_set")
-    write_table(rows.withColumn("cutoff", F.lit(cutoff)), out_dir, "behaviour_training_set")
-    return read_written(spark, out_dir, "behaviour_training_set").drop("cutoff")
+    path = table_path(out_dir or new_run_dir(spark, "behaviour_training_set"), "behaviour_training_set")
+    write_training_set(rows.withColumn("cutoff", F.lit(cutoff)), path)
+    return read_training_set(spark, path).drop("cutoff")
 
 
 def request_drift(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

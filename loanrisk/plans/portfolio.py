@@ -14,7 +14,7 @@ from loanrisk.operators import views as V
 from loanrisk.plans.common import tables
 from loanrisk.schemas import WAREHOUSE
 from loanrisk.session import new_run_dir
-from loanrisk.sources.tables import read_written, write_table
+from loanrisk.sources.tables import read_written, table_path, write_table
 
 
 def loan_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,8 @@ def monthly_balances(spark: SparkSession, folder: str, out_dir: str | None = Non
     result = V.monthly_balances(loans, payments, closing=closing)
     out_dir = out_dir or new_run_dir(spark, "monthly_balances")
     write_table(result, out_dir, "monthly_balances", partition_by=["month"])
-    stored = read_written(spark, out_dir, "monthly_balances")
+    # The declared schema also reads a table of no rows, which has no partition to infer one from.
+    stored = spark.read.schema(result.schema).parquet(table_path(out_dir, "monthly_balances"))
     return stored.select("loan_id", F.col("month").cast("date").alias("month"),
                          "total_paid_in_month", "closing_balance")
 
