@@ -125,7 +125,13 @@ def _nearest(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Cosine of a vector with each of some others, in double precision."""
+    """Cosine of a vector with each of some others, in double precision.
+
+    Vectors are scaled by powers of two first, which changes no digit but keeps
+    squares of very large and very small components finite.
+    """
+    query = np.ldexp(query, -np.frexp(np.abs(query).max())[1])
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
     size = np.sqrt((query * query).sum())
     return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * size)
 

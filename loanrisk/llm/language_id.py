@@ -23,7 +23,7 @@ from loanrisk.llm.text_batches import WordTable, text_slices
 from loanrisk.llm.text_columns import free_name, with_text_columns
 
 UNKNOWN = "und"
-#: Labelled documents of one language that its pieces are counted from (about; chosen by a hash of the text).
+#: Distinct labelled texts of one language that its pieces are counted from (about; chosen by a hash of the text).
 DOCUMENTS_PER_LANGUAGE = 4_000
 #: Languages that texts are compared with at once.
 LANGUAGES_AT_ONCE = 32
@@ -56,18 +56,19 @@ def _letters(words: pa.Array) -> pa.Array:
 def fit_language_model(labelled: DataFrame, model_file: str, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Piece probabilities of every language in ``labelled`` (text, lang).
 
-    Rows with a null text or label teach nothing. A language with more than
-    ``per_language`` documents is learned from about that many of them.
+    Rows with a null text or label teach nothing, and copies of a text count
+    once. A language with more than ``per_language`` distinct texts is learned
+    from about that many of them.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], *np.zeros((3, 0), dtype=np.int64), model_file)
     chance = labelled.sparkSession.createDataFrame(
-        [(lang, min(1.0, per_language / n)) for lang, n in sizes.items()], "lang string, chance double")
+        [(lang, min(1.0, per_language / max(1, n))) for lang, n in sizes.items()], "lang string, chance double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("chance") * 1_000_000
-    sample = rows.join(F.broadcast(chance), "lang").filter(drawn).select("lang", "text")
+    sample = rows.join(F.broadcast(chance), "lang").filter(drawn).select("lang", "text").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_file)
@@ -136,11 +137,11 @@ def predict_languages(docs: DataFrame, model_file: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "language.*")
 
 
-def keep_known_languages(docs: DataFrame, model_file: str, least_score: float = 0.3) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model_file: str) -> DataFrame:
     """The rows whose text is in a learned language, with their columns as they are.
 
-    A very short text can fit several languages; it is kept unless none of them
-    reaches ``least_score``.
+    A very short text can fit several languages; it is kept unless it fits all
+    of them alike, so that its prediction is no better than a guess.
 
     Rows without a label get the prediction as ``lang``. If no row has a
     label, nothing can be learned and only the rows with a letter stay.
@@ -149,6 +150,7 @@ def keep_known_languages(docs: DataFrame, model_file: str, least_score: float =
     if not model.languages:
         return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
     into = free_name(docs, "language")
+    guess = 1 / len(model.languages)
     found = with_language(docs, model, into).filter(
-        (F.col(f"{into}.lang_pred") != UNKNOWN) & (F.col(f"{into}.score") >= least_score))
+        (F.col(f"{into}.lang_pred") != UNKNOWN) & ((F.lit(guess) == 1) | (F.col(f"{into}.score") > guess * 1.000001)))
     return found.withColumn("lang", F.coalesce("lang", f"{into}.lang_pred")).select(*docs.columns)

@@ -1,6 +1,6 @@
 """Quality rules: repetition limits, and perplexity bands of an n-gram model of the corpus.
 
-The model predicts each character of a text from the four before it, across
+The model predicts each character of a text from the three before it, across
 word borders, with modified Kneser-Ney smoothing. Its n-grams stay in tables
 that Spark deals out by n-gram, so the model grows with the corpus and no task
 holds all of it. The documents are packed into chunks; each chunk asks for its
@@ -11,7 +11,8 @@ text would seem to be made of few words.
 A document is rejected when its perplexity lies outside its language's band.
 The band is found from the distinct texts of that language that keep the repetition
 limits: far below the lower quartile text is repeated or generated from few
-words, far above the upper one it is not language.
+words, far above the upper one it is not language. The mean over a long text
+strays less by chance, so the band narrows with the square root of its words.
 """
 
 from __future__ import annotations
@@ -23,27 +24,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loanrisk.llm.text_batches import WordTable, sums_between, text_slices
+from loanrisk.llm.text_batches import WordTable, release_memory, sums_between, text_slices
 from loanrisk.llm.text_columns import batches_with, free_name, schema_with
 from loanrisk.llm.text_statistics import REPEAT_FIELDS, repeat_statistics
 from loanrisk.session import materialise
 
-ORDER = 5
+ORDER = 4
 MIN_WORDS = 50
-#: Widths of the middle half of a language's log perplexities that its band reaches beyond that half.
-BAND_WIDTH = 3.0
-#: Distinct texts of a language from which the middle half tells how much its prose differs.
-ENOUGH_TEXTS = 100
-#: With fewer texts, a band reaches at least this far beyond the middle half.
-LEAST_REACH = 0.12
+#: Widths of the middle half of a language's deviations that its band reaches beyond that half.
+BAND_WIDTH = 1.5
+#: A band of n distinct texts reaches farther by this over n, since few texts tell little of how much prose differs.
+FEW_TEXTS_REACH = 15.0
 #: Bytes of text in a chunk, unless one text alone is longer. Larger chunks ask for fewer n-grams in all.
 CHUNK_BYTES = 16 << 20
 #: Distinct texts up to which their places are sent to every executor; more are joined by shuffling.
-BROADCAST_TEXTS = 10_000_000
+BROADCAST_TEXTS = 1_000_000
 #: N-grams worked on at once.
 BLOCK = 1 << 20
 
@@ -141,9 +140,12 @@ def count_ngrams(chunks: DataFrame, order: int = ORDER) -> DataFrame:
                     parts.append(TextGrams(WordTable(texts), order).counted(times[start:start + len(texts)]))
                     start += len(texts)
                 found = pa.concat_tables(parts).group_by("gram").aggregate([("n", "sum")]).combine_chunks()
+                del parts, stream
                 for part in found.to_batches(max_chunksize=100_000):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(part), chunk)), part.column("gram"), part.column("n_sum")], ["chunk", "gram", "n"])
+                del found
+                release_memory()
 
     places = chunks.select("chunk", F.posexplode("texts").alias("row", "text"))
     firsts = places.groupBy("text").agg(F.min(F.struct("chunk", "row")).alias("first"))
@@ -195,6 +197,11 @@ def with_perplexity(docs: DataFrame, into: str, order: int = ORDER, keep_text: b
     values = wanted.select("chunk", "gram").join(log_probabilities(counts, order), "gram")
 
     def score(chunk: pa.Table, values: pa.Table) -> pa.Table:
+        scored = score_chunk(chunk, values)
+        release_memory()  # of all that the chunk's n-grams took
+        return scored
+
+    def score_chunk(chunk: pa.Table, values: pa.Table) -> pa.Table:
         points = _code_points("".join(values.column("gram").to_pylist()))
         hashes = _mixed(points, np.arange(len(values)) * order, order)
         by_hash = np.argsort(hashes)
@@ -213,6 +220,22 @@ def with_perplexity(docs: DataFrame, into: str, order: int = ORDER, keep_text: b
     return chunks.select("chunk", "rows").groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(score, schema)
 
 
+def _bands(texts: DataFrame, language: str, into: str) -> DataFrame:
+    """(language, band): middle, lower and upper end of the deviations from it, for texts of an average number of words."""
+    middle = texts.groupBy(language).agg(F.percentile_approx(f"{into}.log_perplexity", 0.5, 10_000).alias("middle"))
+    middle = middle.withColumnRenamed(language, "of")
+    deviation = _deviation(into, F.col("middle"))
+    quarters = F.percentile_approx(deviation, [0.25, 0.75], 10_000)
+    found = (texts.join(F.broadcast(middle) if _few(middle) else middle, F.col(language) == F.col("of"))
+             .groupBy(language, "middle").agg(quarters.alias("quarters"), F.count(F.lit(1)).alias("n")))
+    return found.select(language, F.struct("middle", "quarters", "n"))
+
+
+def _deviation(into: str, middle: Column) -> Column:
+    """How far a text's log perplexity lies from its language's middle, next to what chance allows for its length."""
+    return (F.col(f"{into}.log_perplexity") - middle) * F.sqrt(f"{into}.n_words")
+
+
 def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: float = BAND_WIDTH,
                  keep_text: bool = True) -> DataFrame:
     """``docs`` with a struct column ``into``: word and line counts, log perplexity, base_failed and kept.
@@ -228,15 +251,12 @@ def with_quality(docs: DataFrame, into: str, order: int = ORDER, band_width: flo
     failed = ((F.col(f"{into}.n_words") < MIN_WORDS)
               | (100 * F.col(f"{into}.n_repeat_words") > 50 * F.col(f"{into}.n_words")))
     band = free_name(scored, "band")
-    quarters = F.percentile_approx(f"{into}.log_perplexity", [0.25, 0.75], 10_000)
     # Copies of a text count once, or a much copied one would make the band its own.
     texts = scored.filter(~failed).select(language.alias(band + "_lang"), into).distinct()
-    bands = materialise(texts.groupBy(band + "_lang").agg(
-        F.struct(quarters.alias("quarters"), F.count(F.lit(1)).alias("n")).alias(band)), "perplexity-bands")
+    bands = materialise(_bands(texts, band + "_lang", into).toDF(band + "_lang", band), "perplexity-bands")
     low, high = F.col(f"{band}.quarters")[0], F.col(f"{band}.quarters")[1]
-    least = F.when(F.col(f"{band}.n") < ENOUGH_TEXTS, LEAST_REACH).otherwise(0.0)
-    reach = F.greatest(band_width * (high - low), least)
-    inside = F.col(f"{into}.log_perplexity").between(low - reach, high + reach)
+    reach = band_width * (high - low) + FEW_TEXTS_REACH / F.col(f"{band}.n")
+    inside = _deviation(into, F.col(f"{band}.middle")).between(low - reach, high + reach)
     judged = scored.join(F.broadcast(bands) if _few(bands) else bands, language == F.col(band + "_lang"), "left")
     return judged.withColumn(into, F.col(into).withField("base_failed", failed)
                              .withField("kept", ~failed & F.coalesce(inside, F.lit(False)))).drop(band, band + "_lang")

@@ -54,3 +54,9 @@ def test_odd_vectors_ties_and_small_tables(spark):
     few = hs.nearest_neighbours(table.filter("vec_id in (0, 3)"), F.col("vec_id") % 50 == 0, k=5).collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in few] == [(0, 1, 3, 0.0)]
     assert hs.nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_cosines_of_very_large_and_very_small_vectors():
+    vectors = np.array([[1e200, 0.0], [3e-200, 4e-200], [1.0, 1.0]])
+    for query in (np.array([1e200, 1e200]), np.array([2e-300, 2e-300])):
+        assert np.allclose(hs.cosines(query, vectors), [0.5 ** 0.5, 7 / 50 ** 0.5, 1.0], rtol=1e-12)

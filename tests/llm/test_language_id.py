@@ -42,3 +42,14 @@ def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
     assert model.languages == ["de", "en"]
     asked = spark.createDataFrame([("und der Hund",), ("the cat",)], "text string")
     assert [r.found.lang_pred for r in li.with_language(asked, model, "found").collect()] == ["de", "en"]
+
+
+def test_a_much_copied_language_is_learned_and_similar_ones_are_kept(spark):
+    docs = spark.range(30_000).selectExpr("'der Hund und die Katze' text", "'de' lang").union(
+        spark.range(10).selectExpr("'the dog and the cat' text", "concat('en', id) lang"))
+    model = li.fit_language_model(docs, MODEL, per_language=100)
+    assert len(set(model.language.tolist())) == len(model.languages) == 11  # every language has counted pieces
+    asked = spark.createDataFrame([("the dog", "en1"), ("und", "de"), ("12", None)], "text string, lang string")
+    similar = docs.filter("lang != 'de'").union(spark.createDataFrame([("der Hund", "de")], "text string, lang string"))
+    kept = li.keep_known_languages(similar.union(asked), MODEL)
+    assert kept.count() == 13

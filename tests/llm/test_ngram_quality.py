@@ -47,9 +47,9 @@ def test_ngrams_of_many_texts_match_those_of_each(monkeypatch, block):
     counted = Counter()
     for row in nq.TextGrams(words).counted(nq.np.ones(len(texts), int)).to_pylist():
         counted[row["gram"]] += row["n"]
-    assert counted == Counter(g for grams in plain for g in grams) and "e cat" in counted
+    assert counted == Counter(g for grams in plain for g in grams) and " cat" in counted
     grams = sorted(counted)
-    hashes = nq._mixed(nq._code_points("".join(grams)), nq.np.arange(len(grams)) * 5, 5)
+    hashes = nq._mixed(nq._code_points("".join(grams)), nq.np.arange(len(grams)) * nq.ORDER, nq.ORDER)
     order = nq.np.argsort(hashes)
     got = nq.TextGrams(words).sums(hashes[order], order.astype(float), len(texts))
     assert got.tolist() == [[sum(map(grams.index, found)), len(found)] for found in plain]
@@ -59,8 +59,8 @@ def test_model_matches_the_formulas(spark):
     text = "the then there other others this that these those hat heat tea eat ate the the then"
     other = "zebra heat the zebra"
     docs = spark.createDataFrame([(text,), (None,), ("",), (other,), (other,)], "text string")
-    levels = {5: Counter(g for t in (text, other) for g in nq.text_ngrams(t))}
-    for n in (4, 3, 2, 1):
+    levels = {nq.ORDER: Counter(g for t in (text, other) for g in nq.text_ngrams(t))}
+    for n in range(nq.ORDER - 1, 0, -1):
         levels[n] = Counter(g[1:] for g in levels[n + 1])
 
     def chance(gram):
@@ -77,9 +77,9 @@ def test_model_matches_the_formulas(spark):
         own = (after[gram] - taken[gram]) / sum(after.values()) if gram in after else 0
         return own + sum(taken.values()) / sum(after.values()) * chance(gram[1:])
 
-    counts = spark.createDataFrame(list(levels[5].items()), "gram string, n long")
+    counts = spark.createDataFrame(list(levels[nq.ORDER].items()), "gram string, n long")
     got = {r.gram: r.log_p for r in nq.log_probabilities(counts).collect()}
-    assert got == pytest.approx({g: math.log(chance(g)) for g in levels[5]}, rel=1e-9)
+    assert got == pytest.approx({g: math.log(chance(g)) for g in levels[nq.ORDER]}, rel=1e-9)
     scored = {r.text: r.q.log_perplexity for r in nq.with_perplexity(docs, "q").collect()}
     expected = {t: -sum(math.log(chance(g)) for g in nq.text_ngrams(t)) / (len(t) + 1) for t in (text, other)}
     assert scored == pytest.approx(expected | {None: 0, "": 0}, rel=1e-9)
@@ -88,7 +88,7 @@ def test_model_matches_the_formulas(spark):
 def test_model_keeps_every_ngram_apart(spark):
     # Made up for the test: more distinct n-grams than a table of 2^21 places could tell apart.
     counts = spark.range(3_000_000).selectExpr("lpad(conv(id, 10, 36), 5, '0') gram", "1 + id % 3 n")
-    found = nq.log_probabilities(counts)
+    found = nq.log_probabilities(counts, 5)
     assert found.select("gram").distinct().count() == 3_000_000
 
 
@@ -122,5 +122,5 @@ def test_band_follows_the_spread_of_a_language_with_many_texts(spark):
     docs = spark.createDataFrame(list(enumerate([*prose, mangled])), "doc_id int, text string")
     judged = {r.doc_id: r.q for r in nq.with_quality(docs, "q").collect()}
     inside = [judged[i].log_perplexity for i in range(150)]
-    assert max(inside) < judged[150].log_perplexity < max(inside) + nq.LEAST_REACH
+    assert max(inside) < judged[150].log_perplexity < max(inside) + 0.12
     assert not judged[150].kept and sum(judged[i].kept for i in range(150)) >= 148
