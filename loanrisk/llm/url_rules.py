@@ -60,20 +60,45 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(hosts, paths))
 
 
+def inseparable_tokens(labelled: DataFrame, min_support: float) -> DataFrame:
+    """(token, members): frequent tokens of ``labelled`` (tokens), each the smallest of those that occur in the same rows only."""
+    held = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("row"))
+    seen = held.groupBy("token").agg(F.count("row").alias("n"), F.sum(F.col("row").cast("decimal(38,0)")).alias("rows"),
+                                     F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("more"))
+    return (seen.filter(F.col("n") >= min_support * labelled.count()).groupBy("n", "rows", "more")
+            .agg(F.sort_array(F.collect_list("token")).alias("members")).select(F.col("members")[0].alias("token"), "members"))
+
+
+def _with_members(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every rule once for each choice of one member for each of its tokens."""
+    def choose(chosen: Column, members: Column) -> Column:
+        return F.flatten(F.transform(chosen, lambda some: F.transform(members, lambda m: F.array_append(some, m))))
+    same = ["tokens", "verdict", "confidence", "support"]
+    chosen = F.aggregate(F.collect_list("members"), F.array(F.array().cast("array<string>")), choose)
+    return (rules.select(*same, F.explode("tokens").alias("token")).join(groups, "token").groupBy(*same).agg(chosen.alias("chosen"))
+            .select(F.explode("chosen").alias("chosen"), *same[1:]).select(F.array_sort("chosen").alias("tokens"), *same[1:]))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, verdict, confidence, support) of association rules from ``labelled`` (tokens, verdict).
 
     A rule needs the support and confidence, lift over the verdict's share, and
     a higher confidence than every rule for the verdict that has one of its tokens less.
+    Tokens that always occur together, like the parts of a site's fixed path, are mined
+    as one, since their combinations double with each of them.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    groups = materialise(inseparable_tokens(labelled, min_support), "url-tokens")
+    # At most a url's tokens divided by the support, so a bounded number.
+    frequent = [row["token"] for row in groups.select("token").collect()]
+    tokens = F.array_intersect("tokens", F.lit(frequent) if frequent else F.array().cast("array<string>"))
+    items = labelled.select(F.array_append(tokens, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = materialise(
-        model.associationRules.filter(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1)
-                                      & (F.size("antecedent") <= MAX_TOKENS)
-                                      & ~F.exists("antecedent", lambda x: x.startswith("verdict:")))
-        .select(F.array_sort("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
-                "confidence", "support"), "url-rules")
+    found = (model.associationRules.filter(F.col("consequent")[0].startswith("verdict:") & (F.col("lift") > 1)
+                                           & (F.size("antecedent") <= MAX_TOKENS)
+                                           & ~F.exists("antecedent", lambda x: x.startswith("verdict:")))
+             .select(F.col("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
+                     "confidence", "support"))
+    rules = materialise(_with_members(found, groups), "url-rules")
     fewer = (rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("left_out"))
              .withColumn("shorter", F.expr("array_remove(tokens, left_out)")))
     short = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("known"))

@@ -59,6 +59,13 @@ def test_mined_rules_match_counting(spark):
     assert set(got) == set(expected) and all(abs(got[k] - c) < 1e-9 for k, c in expected.items())
 
 
+def test_long_fixed_paths_are_mined_as_one(spark):
+    fixed = [f"path:p{i:02}" for i in range(30)]
+    rows = [([*fixed, f"leaf{i}"], "block") if i % 2 else ([f"leaf{i}", "news"], "allow") for i in range(1000)]
+    got = ur.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert sorted((r.tokens, r.verdict) for r in got) == sorted([(["news"], "allow"), *(([t], "block") for t in fixed)])
+
+
 def test_mined_rules_decide_open_urls(spark):
     pages = spark.range(600).select(F.col("id").alias("page_id"), F.concat(
         F.lit("http://h"), F.col("id") % 7, F.when(F.col("id") % 3 == 0, ".net/casino/").when(F.col("id") % 3 == 1, ".org/fr/news/")
