@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.piece_lattice import load_pieces, with_mark, word_log_probabilities
-from loanrisk.llm.text_batches import WordTable, text_slices
+from loanrisk.llm.text_batches import WordTable, releasing, text_slices
 from loanrisk.llm.text_columns import free_name, with_text_columns
 
 UNKNOWN = "und"
@@ -85,7 +85,7 @@ def fit_language_model(labelled: DataFrame, model_file: str, per_language: int =
                     [pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen].astype(np.int64))],
                     ["lang", "piece", "n"])
 
-    counted = sample.mapInArrow(run, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+    counted = sample.mapInArrow(releasing(run), "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     found = counted.toArrow()
     number = {lang: i for i, lang in enumerate(languages)}
     at = np.array([number[x] for x in found.column("lang").to_pylist()], dtype=np.int64)

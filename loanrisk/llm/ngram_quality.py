@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loanrisk.llm.text_batches import WordTable, release_memory, sums_between, text_slices
+from loanrisk.llm.text_batches import WordTable, release_memory, releasing, sums_between, text_slices
 from loanrisk.llm.text_columns import batches_with, free_name, schema_with
 from loanrisk.llm.text_statistics import REPEAT_FIELDS, repeat_statistics
 from loanrisk.session import materialise
@@ -124,7 +124,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
                 [pa.array([first + k]), pa.array([hashes.view(np.int64)], pa.list_(pa.int64())),
                  pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "texts", "rows"])
 
-    return docs.mapInArrow(run, "chunk long, texts array<long>, rows binary")
+    return docs.mapInArrow(releasing(run), "chunk long, texts array<long>, rows binary")
 
 
 def count_ngrams(chunks: DataFrame, order: int = ORDER) -> DataFrame:
@@ -152,7 +152,7 @@ def count_ngrams(chunks: DataFrame, order: int = ORDER) -> DataFrame:
     firsts = materialise(firsts.groupBy("first.chunk").agg(F.collect_list("first.row").alias("firsts")), "first-texts")
     few = (firsts.agg(F.sum(F.size("firsts"))).first()[0] or 0) <= BROADCAST_TEXTS
     placed = chunks.select("chunk", "rows").join(F.broadcast(firsts) if few else firsts, "chunk", "left")
-    return placed.mapInArrow(run, "chunk long, gram string, n long")
+    return placed.mapInArrow(releasing(run), "chunk long, gram string, n long")
 
 
 def _discounts(counts: DataFrame) -> list[float]:

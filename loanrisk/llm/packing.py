@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.piece_lattice import with_mark
-from loanrisk.llm.text_batches import text_slices, utf8_bytes
+from loanrisk.llm.text_batches import releasing, text_slices, utf8_bytes
 
 #: The pre-tokenising pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -252,4 +252,4 @@ def pack_documents(docs: DataFrame, rank_file: str, limits: Limits = Limits(), k
             yield rows(list(packer.finish()))
 
     fields = f"`{key}` {kind}, {PIECE_FIELDS}" + (", ids array<int>" if with_ids else "")
-    return docs.select(F.col(key), F.col("text").cast("string").alias("text")).mapInArrow(run, fields)
+    return docs.select(F.col(key), F.col("text").cast("string").alias("text")).mapInArrow(releasing(run), fields)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.text_batches import text_slices
+from loanrisk.llm.text_batches import releasing, text_slices
 from loanrisk.llm.text_columns import free_name
 from loanrisk.operators.components import component_members
 from loanrisk.session import materialise
@@ -64,7 +64,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_i
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(prints.view(np.int64))], [key, "bits"])
 
     ids = F.col(key).cast("long").alias(key)
-    return docs.select(ids, F.col("text").cast("string").alias("text")).mapInArrow(run, f"`{key}` long, bits long")
+    return docs.select(ids, F.col("text").cast("string").alias("text")).mapInArrow(releasing(run), f"`{key}` long, bits long")
 
 
 def _masks(levels: int, max_bits: int, shift: int) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanrisk.llm.text_batches import text_slices
+from loanrisk.llm.text_batches import releasing, text_slices
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -35,6 +35,7 @@ def batches_with(batches: Iterator[pa.RecordBatch], schema: StructType,
         found = work_out(texts)
         struct = pa.StructArray.from_arrays([pa.array(found[f.name]).cast(f.type) for f in kinds], fields=kinds)
         yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), struct], [*columns, into])
+        rows = texts = found = struct = None  # so that the next slice finds their memory released
 
 
 def with_text_columns(docs: DataFrame, into: str, fields: str, work_out: Callable[[pa.Array], dict],
@@ -50,4 +51,4 @@ def with_text_columns(docs: DataFrame, into: str, fields: str, work_out: Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_with(batches, schema, work_out)
 
-    return docs.withColumn("text", F.col("text").cast(docs.schema["text"].dataType)).mapInArrow(run, schema)
+    return docs.withColumn("text", F.col("text").cast(docs.schema["text"].dataType)).mapInArrow(releasing(run), schema)
