@@ -26,6 +26,19 @@ def age_from_birth_date(birth_date: Column, as_of: dt.date) -> Column:
     return (F.lit(as_of.year) - F.year(birth_date)).cast("int")
 
 
+AGE_BANDS = ((1, "18-25", 18, 25), (2, "26-35", 26, 35), (3, "36-45", 36, 45),
+             (4, "46-55", 46, 55), (5, "56-65", 56, 65), (6, "66+", 66, None))
+
+
+def age_band(age: Column) -> tuple[Column, Column]:
+    """(order, label) of an age's band; NULL below 18 and for an unknown age."""
+    order, label = F.lit(None).cast("int"), F.lit(None).cast("string")
+    for band, name, low, high in AGE_BANDS:
+        inside = age >= low if high is None else age.between(low, high)
+        order, label = F.when(inside, band).otherwise(order), F.when(inside, name).otherwise(label)
+    return order, label
+
+
 def risk_to_flag(risk: Column) -> Column:
     """'Risk' gives true, 'No Risk' false, anything else NULL (exact match)."""
     return F.when(risk == "Risk", F.lit(True)).when(risk == "No Risk", F.lit(False))

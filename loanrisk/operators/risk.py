@@ -84,17 +84,22 @@ def expected_losses(loans: DataFrame, predictions: DataFrame, exposures: DataFra
                     (F.col("pd").cast("double") * F.col("lgd") * F.col("outstanding_balance").cast("double")).alias("expected_loss")))
 
 
-def judged_predictions(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
-    """(run_id, loan_id, probability, outcome) of predictions whose loan was observed after them.
-
-    The outcome is 1 if any such observation says that the loan defaulted, else 0.
-    """
-    seen = delinquencies.filter("default_flag is not null").groupBy("loan_id").agg(
+def last_observed(delinquencies: DataFrame) -> DataFrame:
+    """(loan_id, last_seen, last_default): dates of a loan's last observation with a flag, and of the last default."""
+    return delinquencies.filter("default_flag is not null").groupBy("loan_id").agg(
         F.max("as_of_date").alias("last_seen"), F.max(F.when(F.col("default_flag"), F.col("as_of_date"))).alias("last_default"))
-    judged = (predictions_once(predictions).filter("run_id is not null").join(seen, "loan_id")
-              .filter(F.col("last_seen") > F.col("snapshot_date")))
+
+
+def later_outcome() -> Column:
+    """1 if an observation after ``snapshot_date`` says that the loan defaulted, 0 if none does, NULL without observations."""
     defaulted = F.coalesce(F.col("last_default") > F.col("snapshot_date"), F.lit(False)).cast("int")
-    return judged.select("run_id", "loan_id", "probability", defaulted.alias("outcome"))
+    return F.when(F.col("last_seen") > F.col("snapshot_date"), defaulted)
+
+
+def judged_predictions(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:
+    """(run_id, loan_id, probability, outcome) of predictions whose loan was observed after them."""
+    return (predictions_once(predictions).filter("run_id is not null").join(last_observed(delinquencies), "loan_id")
+            .select("run_id", "loan_id", "probability", later_outcome().alias("outcome")).filter("outcome is not null"))
 
 
 def backtest(predictions: DataFrame, delinquencies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.encoders import age_from_birth_date
+from loanrisk.functions.encoders import age_band, age_from_birth_date
 from loanrisk.functions.parsing import region_key
 from loanrisk.operators import analytics as A
 from loanrisk.plans.common import AS_OF, read_analysis_frame
@@ -39,20 +39,10 @@ def default_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return A.default_rate_by(frame, "region_key", with_count=True).orderBy("region_key")
 
 
-AGE_BANDS = ((1, "18-25", 18, 25), (2, "26-35", 26, 35), (3, "36-45", 36, 45),
-             (4, "46-55", 46, 55), (5, "56-65", 56, 65), (6, "66+", 66, None))
-
-
 def default_rate_by_age_band(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Default rate per borrower age band (age in calendar years at ``as_of``)."""
     frame = read_analysis_frame(spark, folder)
-    age = age_from_birth_date(F.col("birth_date"), as_of)
-    order = F.lit(None).cast("int")
-    label = F.lit(None).cast("string")
-    for band, name, lo, hi in reversed(AGE_BANDS):
-        cond = age >= lo if hi is None else age.between(lo, hi)
-        order = F.when(cond, F.lit(band)).otherwise(order)
-        label = F.when(cond, F.lit(name)).otherwise(label)
+    order, label = age_band(age_from_birth_date(F.col("birth_date"), as_of))
     banded = frame.filter(F.col("default_flag").isNotNull()).select(
         order.alias("band_order"), label.alias("age_band"), "default_flag")
     return (banded.filter(F.col("band_order").isNotNull())

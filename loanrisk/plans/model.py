@@ -24,10 +24,11 @@ from loanrisk.operators import explain as X
 from loanrisk.operators import features as FE
 from loanrisk.operators import integrity as I
 from loanrisk.operators import model as M
-from loanrisk.operators.behaviour import behaviour_training_set
+from loanrisk.operators.behaviour import behaviour_training_set, loan_behaviour
 from loanrisk.operators.drift import stability_index
 from loanrisk.operators.requests import distinct_requests
 from loanrisk.operators.requests import validate_requests as validate
+from loanrisk.operators.sequences import numbered
 from loanrisk.plans.common import AS_OF, log, read_analysis_frame, tables
 from loanrisk.schemas import TABLES
 from loanrisk.session import materialise, new_run_dir, work_dir
@@ -36,6 +37,8 @@ from loanrisk.sources.tables import append_new, read_if_there, read_written, tab
 
 MODEL_NAME = "default_random_forest"
 MODEL_VERSION = "1"
+WARNING_MODEL_NAME = "early_warning_forest"
+MISSING = -1e12  # stands for a missing behaviour feature; below every real value, so trees can set it apart
 FOREST = {"num_trees": 100, "max_depth": 30, "max_bins": 32, "seed": 42}
 
 
@@ -146,11 +149,13 @@ def train(spark: SparkSession, folder: str, model_dir: str, as_of: dt.date = AS_
     return metrics
 
 
-def save_model(spark: SparkSession, model: PipelineModel, vocab: FE.Vocabulary, features: list[str],
+def save_model(spark: SparkSession, model: PipelineModel, vocab: FE.Vocabulary | None, features: list[str],
                model_dir: str) -> None:
+    """Save the fitted pipeline with its ordered features and, if it has categories, their vocabulary."""
     _LOADED.pop(model_dir, None)
     model.write().save(f"{model_dir}/pipeline")
-    vocab.to_frame(spark).write.parquet(f"{model_dir}/vocabulary")
+    if vocab is not None:
+        vocab.to_frame(spark).write.parquet(f"{model_dir}/vocabulary")
     spark.createDataFrame([(i, c) for i, c in enumerate(features)], "position int, feature string") \
         .write.parquet(f"{model_dir}/features")
 
@@ -299,6 +304,40 @@ def build_behaviour_training_set(spark: SparkSession, folder: str, cutoff: dt.da
     return read_training_set(spark, path).drop("cutoff")
 
 
+def _behaviour_inputs(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with their features as doubles, and the features' names in order."""
+    features = [c for c in rows.columns if c not in ("loan_id", FE.LABEL)]
+    return rows.select("loan_id", FE.LABEL, *(F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in features)), features
+
+
+def early_warning_scores(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, cutoff: dt.date = dt.date(2024, 12, 31),
+                         model_dir: str | None = None, forest: dict | None = None) -> DataFrame:
+    """Rank the loans without a default at ``as_of`` by the risk that they default next.
+
+    A forest learns from the behaviour known at ``cutoff`` and what followed. It
+    is measured on loans kept out of its fit, saved, and its run is logged.
+    Missing features are a value of their own, so no loan is left out. Without
+    any default to learn from, all probabilities are 0.
+    """
+    history, features = _behaviour_inputs(build_behaviour_training_set(spark, folder, cutoff))
+    if history.isEmpty():
+        raise ValueError(f"no loan was observed after {cutoff}, so there is nothing to learn from")
+    split = materialise(M.stratified_split(history, "loan_id", FE.LABEL), "behaviour_split")
+    train_rows = split.filter("split = 'train'")
+    model = M.fit_pipeline([], M.with_weights(train_rows, M.class_weights(train_rows)), features, len(features), **{**FOREST, **(forest or {})})
+    model_dir = model_dir or new_run_dir(spark, "early_warning_model")
+    save_model(spark, model, None, features, model_dir)
+    tested = materialise(M.predict(model, split.filter("split = 'test'")).select(
+        F.col(FE.LABEL).alias("truth"), F.col("prediction_label").alias("prediction")), "behaviour_test")
+    log_run(spark, model_dir, M.metrics_long(tested), M.confusion_matrix(tested), WARNING_MODEL_NAME, MODEL_VERSION)
+    current, _ = _behaviour_inputs(loan_behaviour(
+        *tables(spark, folder, "loans", "accounts", "payments", "credit_history", "delinquencies"), as_of))
+    scored = M.predict(model, current).select("loan_id", F.col("probability_default").alias("probability"))
+    placed = numbered(scored, [-F.col("probability")], "place")
+    ranks = placed.groupBy("probability").agg((F.min("place") + 1).alias("risk_rank"))
+    return placed.join(ranks, "probability").select("loan_id", "probability", "risk_rank")
+
+
 def request_drift(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How far the mix of valid scoring requests has moved from the training rows, feature by feature."""
     training = materialise(FE.application_features(labelled_frame(spark, folder), as_of), "drift_training")

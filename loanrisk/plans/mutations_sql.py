@@ -98,3 +98,15 @@ WHERE snapshot_date IS NOT NULL AND probability IS NOT NULL AND (explain_json IS
     SELECT run_id FROM model_runs WHERE length(model_name) <= 200 AND coalesce(length(model_version), 0) <= 50
       AND coalesce(length(artifact_path), 0) <= 500 AND (metrics IS NULL OR json_valid(metrics))))
 """
+
+LOAN_VERSIONS_SQL = """
+WITH c AS (SELECT * FROM loan_changes WHERE op IN ('U', 'D') AND loan_id IN (SELECT loan_id FROM loans)
+           QUALIFY row_number() OVER (PARTITION BY loan_id, changed_at ORDER BY change_id DESC) = 1),
+steps AS (SELECT loan_id, 'U' AS op, loan_status, outstanding_balance, interest_rate, last_payment_date, next_payment_due_date, NULL AS since FROM loans
+          UNION ALL
+          SELECT loan_id, op, loan_status, outstanding_balance, interest_rate, last_payment_date, next_payment_due_date, changed_at FROM c),
+dated AS (SELECT *, lead(since) OVER (PARTITION BY loan_id ORDER BY since NULLS FIRST) AS until FROM steps)
+SELECT loan_id, row_number() OVER (PARTITION BY loan_id ORDER BY since NULLS FIRST) AS version, loan_status, outstanding_balance, interest_rate,
+       last_payment_date, next_payment_due_date, since AS valid_from, until AS valid_to
+FROM dated WHERE op = 'U'
+"""

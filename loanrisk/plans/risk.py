@@ -7,14 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.operators import decisions as D
 from loanrisk.operators import portfolio as P
 from loanrisk.operators import risk as R
+from loanrisk.operators import settlement as S
 from loanrisk.operators.sequences import numbered
 from loanrisk.plans.common import AS_OF, tables
+from loanrisk.plans.mutations import DEFAULT_NOW
 from loanrisk.plans.portfolio import credit_at_origination
 from loanrisk.schemas import DELINQUENCIES
 from loanrisk.session import materialise, new_run_dir
-from loanrisk.sources.tables import append_new, read_if_there, table_path
+from loanrisk.sources.tables import append_new, publish, read_if_there, read_written, table_path, write_table
 
 
 def _stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +77,27 @@ def age_loan_book(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, out_
         "default_flag", F.current_timestamp().alias("created_at")).select(*DELINQUENCIES.fieldNames())
     append_new(spark, observed, out_dir, "delinquencies", ("loan_id", "as_of_date"))
     return aged
+
+
+def calibrate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored default probabilities made to match the defaults that followed, per model run."""
+    (delinquencies,) = tables(spark, folder, "delinquencies")
+    return D.calibrate(_stored_predictions(spark, folder), delinquencies)
+
+
+def decision_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Approvals compared between genders and between age bands, per model run."""
+    return D.decision_parity(_stored_predictions(spark, folder), *tables(spark, folder, "loans", "accounts", "customers", "delinquencies"))
+
+
+def settle_instalments(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, now: dt.datetime = DEFAULT_NOW,
+                       out_dir: str | None = None) -> DataFrame:
+    """What is paid of every instalment, since when and how late; loans are written anew with their payment dates."""
+    loans, schedule, payments = tables(spark, folder, "loans", "payment_schedule", "payments")
+    levels = materialise(S.payment_levels(payments, as_of), "payment_levels")
+    out_dir = out_dir or new_run_dir(spark, "settled_instalments")
+    write_table(S.settle(loans, schedule, levels, as_of), out_dir, "settled_instalments")
+    settled = read_written(spark, out_dir, "settled_instalments")
+    write_table(S.with_payment_dates(loans, settled, levels, now), out_dir, "loans")
+    publish(spark, out_dir)
+    return settled

@@ -93,3 +93,35 @@ SELECT product_type, day, n_at_risk, n_defaults,
        (SELECT product(1 - c.n_defaults / c.n_at_risk) FROM counts c WHERE c.product_type IS NOT DISTINCT FROM o.product_type AND c.day <= o.day) AS survival
 FROM counts o
 """
+
+DECISION_PARITY_SQL = """
+WITH pred AS (SELECT DISTINCT prediction_id, run_id, loan_id, snapshot_date, predicted_label FROM predictions
+              WHERE run_id IS NOT NULL AND predicted_label IS NOT NULL),
+people AS (SELECT p.*, CASE WHEN gender IN ('male', 'female', 'other') THEN gender ELSE 'unknown' END AS gender, year(snapshot_date) - year(birth_date) AS age,
+                  (SELECT max(default_flag::INT) FROM delinquencies d
+                   WHERE d.loan_id = p.loan_id AND d.as_of_date > p.snapshot_date AND default_flag IS NOT NULL) AS bad
+           FROM pred p JOIN loans USING (loan_id) JOIN accounts USING (account_id) JOIN customers USING (customer_id)),
+grouped AS (SELECT run_id, 'gender' AS attribute, gender AS group_value, predicted_label, bad FROM people
+            UNION ALL
+            SELECT run_id, 'age_band', CASE WHEN age >= 66 THEN '66+' WHEN age >= 56 THEN '56-65' WHEN age >= 46 THEN '46-55' WHEN age >= 36 THEN '36-45'
+                                            WHEN age >= 26 THEN '26-35' WHEN age >= 18 THEN '18-25' ELSE 'unknown' END, predicted_label, bad FROM people),
+rates AS (SELECT run_id, attribute, group_value, count(*) AS n, avg((NOT predicted_label)::INT) AS rate, count(*) FILTER (bad = 0) AS repaid,
+                 avg((NOT predicted_label)::INT) FILTER (bad = 0) AS repaid_rate FROM grouped GROUP BY ALL)
+SELECT run_id, attribute, group_value, n, rate, rate / nullif(max(rate) OVER (PARTITION BY run_id, attribute), 0), repaid, repaid_rate FROM rates
+"""
+
+SETTLE_INSTALMENTS_SQL = """
+WITH owed AS (SELECT *, sum(amount_due) OVER (PARTITION BY loan_id ORDER BY due_date, instalment_id) AS up_to
+              FROM (SELECT DISTINCT instalment_id, loan_id, due_date, amount_due FROM payment_schedule)
+              WHERE due_date IS NOT NULL AND amount_due > 0 AND loan_id IN (SELECT loan_id FROM loans)),
+paid AS (SELECT loan_id, payment_date, sum(sum(payment_amount)) OVER (PARTITION BY loan_id ORDER BY payment_date) AS so_far
+         FROM (SELECT DISTINCT payment_id, loan_id, payment_date, payment_amount FROM payments)
+         WHERE payment_date <= DATE '2025-06-30' AND payment_amount IS NOT NULL GROUP BY 1, 2),
+short AS (SELECT instalment_id, max(payment_date) FILTER (so_far < up_to) AS last_short, coalesce(arg_max(so_far, payment_date), 0) AS total
+          FROM owed LEFT JOIN paid USING (loan_id) GROUP BY 1),
+settled AS (SELECT instalment_id, min(payment_date) AS settled_on FROM owed JOIN short USING (instalment_id) JOIN paid USING (loan_id)
+            WHERE last_short IS NULL OR payment_date > last_short GROUP BY 1)
+SELECT instalment_id, loan_id, due_date, amount_due, greatest(least(total - up_to + amount_due, amount_due), 0) AS amount_paid, settled_on,
+       greatest(coalesce(settled_on, DATE '2025-06-30') - due_date, 0) AS days_late
+FROM owed JOIN short USING (instalment_id) LEFT JOIN settled USING (instalment_id)
+"""
