@@ -17,6 +17,7 @@ strays less by chance, so the band narrows with the square root of its words.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from loanrisk.llm.text_batches import WordTable, release_memory, releasing, sums_between, text_slices
 from loanrisk.llm.text_columns import batches_with, free_name, schema_with
 from loanrisk.llm.text_statistics import REPEAT_FIELDS, repeat_statistics
-from loanrisk.session import materialise
+from loanrisk.session import materialise, new_run_dir
 
 ORDER = 4
 MIN_WORDS = 50
@@ -114,33 +115,54 @@ class TextGrams:
 def pack_chunks(docs: DataFrame) -> DataFrame:
     """(chunk, texts, rows): the rows of ``docs``, many at a time, as a compressed Arrow stream, and their texts' hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for k, (rows, texts) in enumerate(text_slices(batches, "text", CHUNK_BYTES)):
-            hashes = np.array([xxhash.xxh64_intdigest(t) for t in texts.cast(pa.large_binary()).to_pylist()], dtype=np.uint64)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([first + k]), pa.array([hashes.view(np.int64)], pa.list_(pa.int64())),
+        chunk, taken, sink = TaskContext.get().partitionId() << 32, 0, None
+
+        def packed() -> pa.RecordBatch:
+            stream.close()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), pa.array([np.concatenate(hashes).view(np.int64)], pa.list_(pa.int64())),
                  pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "texts", "rows"])
 
+        for rows, texts in text_slices(batches, "text", CHUNK_BYTES):
+            if sink is not None and taken + texts.nbytes > CHUNK_BYTES:
+                yield packed()
+                chunk, taken, sink = chunk + 1, 0, None
+            if sink is None:
+                sink, hashes = pa.BufferOutputStream(), []
+                stream = pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
+            stream.write_batch(rows)
+            hashes.append(np.array([xxhash.xxh64_intdigest(t) for t in texts.cast(pa.large_binary()).to_pylist()], dtype=np.uint64))
+            taken += texts.nbytes
+        if sink is not None:
+            yield packed()
+
     return docs.mapInArrow(releasing(run), "chunk long, texts array<long>, rows binary")
 
 
+def stored_by(df: DataFrame, key: str, job: str) -> DataFrame:
+    """``df`` stored in buckets of ``key``, so that joining it by that key leaves its rows where they are."""
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", new_run_dir(spark, job)).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalogue's entry alone: the files of a table with its own path stay
+    return stored
+
+
 def count_ngrams(chunks: DataFrame, order: int = ORDER) -> DataFrame:
     """(chunk, gram, n): every n-gram of each chunk, and how often it occurs there in texts that no earlier row has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, own, rows in zip(batch.column("chunk").to_pylist(), batch.column("firsts"), batch.column("rows")):
-                stream = pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
-                times = np.zeros(len(stream), dtype=np.int64)
+                stored = pa.ipc.open_stream(rows.as_buffer()).read_all()
+                times = np.zeros(len(stored), dtype=np.int64)
                 times[np.array(own.as_py() or [], dtype=np.int64)] = 1
                 parts, start = [], 0
-                for _, texts in text_slices(iter([stream])):
+                for _, texts in text_slices(iter(stored.to_batches())):
                     parts.append(TextGrams(WordTable(texts), order).counted(times[start:start + len(texts)]))
                     start += len(texts)
                 found = pa.concat_tables(parts).group_by("gram").aggregate([("n", "sum")]).combine_chunks()
-                del parts, stream
+                del parts, stored
                 for part in found.to_batches(max_chunksize=100_000):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(part), chunk)), part.column("gram"), part.column("n_sum")], ["chunk", "gram", "n"])
@@ -191,7 +213,7 @@ def log_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
 def with_perplexity(docs: DataFrame, into: str, order: int = ORDER, keep_text: bool = True) -> DataFrame:
     """``docs`` with a struct column ``into``: word and line counts, and log perplexity under the model of all texts."""
     schema = schema_with(docs, into, REPEAT_FIELDS + ", log_perplexity double", keep_text)
-    chunks = materialise(pack_chunks(docs.withColumn("text", F.col("text").cast("string"))), "text-chunks")
+    chunks = stored_by(pack_chunks(docs.withColumn("text", F.col("text").cast("string"))), "chunk", "text-chunks")
     wanted = materialise(count_ngrams(chunks, order), "chunk-ngrams")
     counts = materialise(wanted.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
     values = wanted.select("chunk", "gram").join(log_probabilities(counts, order), "gram")

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: The C library of this process; not every one can trim its heap.
 _LIBC = ctypes.CDLL(None)
@@ -20,6 +21,14 @@ _LIBC = ctypes.CDLL(None)
 SLICE_BYTES = 4 << 20
 
 
+def hand_over_less(spark: SparkSession, limit: int = 2 * SLICE_BYTES) -> None:
+    """Have the session's executors pass at most ``limit`` bytes of rows at once to their Python workers.
+
+    Texts may be long, and both sides hold a batch as a whole.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+
+
 def release_memory() -> None:
     """Give freed memory back to the system, since an executor's workers share its limit and live on between tasks."""
     pa.default_memory_pool().release_unused()
