@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.operators import bad_years
 from loanrisk.operators import decisions as D
 from loanrisk.operators import portfolio as P
 from loanrisk.operators import risk as R
@@ -43,6 +44,11 @@ def expected_loan_losses(spark: SparkSession, folder: str) -> DataFrame:
     return R.expected_losses(loans, _stored_predictions(spark, folder), exposures)
 
 
+def simulate_portfolio_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How large the whole book's default losses get in bad years, beyond the expected loss."""
+    return bad_years.portfolio_losses(materialise(expected_loan_losses(spark, folder), "expected_losses"))
+
+
 def backtest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored predictions against what happened later, per model run and probability band."""
     (delinquencies,) = tables(spark, folder, "delinquencies")
