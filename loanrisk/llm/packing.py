@@ -19,7 +19,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.piece_lattice import with_mark
-from loanrisk.llm.text_batches import releasing, text_slices, utf8_bytes
+from loanrisk.llm.text_batches import kept_for_task, releasing, text_slices, utf8_bytes
 
 #: The pre-tokenising pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +50,7 @@ class Limits:
     loss_tokens: int = 1024
 
 
-@lru_cache(maxsize=1)
+@kept_for_task
 def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
     """A byte-level vocabulary from its file of ranks."""
     with open(rank_file, "rb") as lines:

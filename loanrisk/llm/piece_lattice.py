@@ -13,14 +13,12 @@ chain of its words' lattices and can be worked on word by word.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from loanrisk.llm.text_batches import utf8_bytes
+from loanrisk.llm.text_batches import kept_for_task, utf8_bytes
 
 WORD_MARK = "▁"
 
@@ -57,9 +55,9 @@ class Pieces:
             self.piece_at[number[p]] = i
 
 
-@lru_cache(maxsize=2)
+@kept_for_task
 def load_pieces(model_file: str) -> Pieces:
-    """The vocabulary of a model file, read once per process."""
+    """The vocabulary of a model file, read once per task."""
     return Pieces(model_file)
 
 
@@ -70,7 +68,7 @@ def with_mark(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(blank, words, pa.scalar(" ", pa.large_string()))
 
 
-def word_log_probabilities(pieces: Pieces, words: pa.Array, log_p: np.ndarray, at_once: int = 10_000) -> np.ndarray:
+def word_log_probabilities(pieces: Pieces, words: pa.Array, log_p: np.ndarray, at_once: int = 2_000) -> np.ndarray:
     """Log of the summed probability of each word's segmentations; a column for each column of ``log_p``."""
     out = np.zeros((len(words), log_p.shape[1]))
     for start in range(0, len(words), at_once):

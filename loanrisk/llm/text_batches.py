@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,15 @@ from pyspark.sql import SparkSession
 #: The C library of this process; not every one can trim its heap.
 _LIBC = ctypes.CDLL(None)
 #: Bytes of text worked on at once, unless one text alone is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+_KEPT_FOR_TASK = []
+
+
+def kept_for_task(load: Callable) -> Callable:
+    """``load``, whose last two results are kept until a ``releasing`` function has ended."""
+    cached = lru_cache(maxsize=2)(load)
+    _KEPT_FOR_TASK.append(cached)
+    return cached
 
 
 def hand_over_less(spark: SparkSession, limit: int = 2 * SLICE_BYTES) -> None:
@@ -36,11 +45,18 @@ def release_memory() -> None:
         trim(0)
 
 
+def end_task() -> None:
+    """Forget what was kept for the task, and release its memory."""
+    for cached in _KEPT_FOR_TASK:
+        cached.cache_clear()
+    release_memory()
+
+
 def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
     """``run``, a function for ``mapInArrow``, followed by a release of all memory that it took."""
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        release_memory()
+        end_task()
     return run_and_release
 
 
