@@ -2,7 +2,8 @@
 
 Payments settle the earliest instalments first. Only frames with one row per
 loan and day are ordered over a whole loan, so the calendar bounds them even
-for a loan that is paid many times a day.
+for a loan that is paid many times a day. Rows are spread over more tasks the
+more there are, so what a task keeps in memory doesn't grow with the tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.operators.risk import TOTAL
+from loanrisk.operators.sequences import spread
 
 
 def payment_levels(payments: DataFrame, as_of: dt.date) -> DataFrame:
@@ -21,9 +23,11 @@ def payment_levels(payments: DataFrame, as_of: dt.date) -> DataFrame:
     ``levels`` holds (level, day) in rising order: from ``day`` on, the sum paid
     never fell below ``level`` again, reversals included. ``paid`` is the whole sum.
     """
-    days = (payments.select("payment_id", "loan_id", "payment_date", "payment_amount").distinct()
-            .filter((F.col("payment_date") <= F.lit(as_of)) & F.col("payment_amount").isNotNull())
-            .groupBy("loan_id", "payment_date").agg(F.sum("payment_amount").alias("amount")))
+    rows = payments.count()
+    counted = (payments.select("payment_id", "loan_id", "payment_date", "payment_amount")
+               .filter((F.col("payment_date") <= F.lit(as_of)) & F.col("payment_amount").isNotNull()))
+    by_loan_and_day = spread(counted, rows, "loan_id", "payment_date").distinct()
+    days = spread(by_loan_and_day.groupBy("loan_id", "payment_date").agg(F.sum("payment_amount").alias("amount")), rows, "loan_id")
     by_day = Window.partitionBy("loan_id").orderBy("payment_date")
     sums = days.select("loan_id", "payment_date", F.sum("amount").over(by_day).cast(TOTAL).alias("so_far"))
     lasting = F.min("so_far").over(by_day.rowsBetween(0, Window.unboundedFollowing))
@@ -38,17 +42,20 @@ def settle(loans: DataFrame, schedule: DataFrame, levels: DataFrame, as_of: dt.d
 
     Instalments without a date, of no positive amount or of unknown loans are left out.
     """
-    due = (schedule.select("instalment_id", "loan_id", "due_date", "amount_due").distinct()
-           .filter(F.col("due_date").isNotNull() & (F.col("amount_due") > 0)).join(loans.select("loan_id"), "loan_id", "left_semi"))
+    rows = schedule.count()
+    dated = (schedule.select("instalment_id", "loan_id", "due_date", "amount_due")
+             .filter(F.col("due_date").isNotNull() & (F.col("amount_due") > 0)))
+    due = spread(dated, rows, "loan_id", "due_date").distinct()
     earlier_days = Window.partitionBy("loan_id").orderBy("due_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = due.groupBy("loan_id", "due_date").agg(F.sum("amount_due").alias("day_due")).select(
+    days = spread(due.groupBy("loan_id", "due_date").agg(F.sum("amount_due").alias("day_due")), rows, "loan_id").select(
         "loan_id", "due_date", F.coalesce(F.sum("day_due").over(earlier_days), F.lit(0)).alias("before_day"))
     that_day = F.sum("amount_due").over(Window.partitionBy("loan_id", "due_date").orderBy("instalment_id"))
     owed = (due.withColumn("that_day", that_day).join(days, ["loan_id", "due_date"])
             .withColumn("up_to", (F.col("before_day") + F.col("that_day")).cast(TOTAL)))
     reached = F.filter("levels", lambda step: step["level"] >= F.col("up_to"))
     paid = F.coalesce("paid", F.lit(0).cast(TOTAL)) - (F.col("up_to") - F.col("amount_due"))
-    settled = owed.join(levels, "loan_id", "left").withColumn("settled_on", F.get(reached, F.lit(0))["day"])
+    known = spread(owed, rows, "loan_id").join(loans.select("loan_id"), "loan_id", "left_semi")
+    settled = known.join(levels, "loan_id", "left").withColumn("settled_on", F.get(reached, F.lit(0))["day"])
     late = F.datediff(F.coalesce("settled_on", F.lit(as_of)), "due_date")
     return settled.select("instalment_id", "loan_id", "due_date", "amount_due",
                           F.greatest(F.least(paid, F.col("amount_due")), F.lit(0)).cast("decimal(14,2)").alias("amount_paid"),
