@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.encoders import payment_month
 from loanrisk.functions.parsing import utc_date
 from loanrisk.operators.analytics import sum_exposure
-from loanrisk.operators.sequences import consecutive_pairs
+from loanrisk.operators.sequences import consecutive_pairs, spread
 from loanrisk.operators.views import distinct_delinquencies, distinct_payments
 
 
@@ -54,11 +54,15 @@ def portfolio_monthly_cashflow(payments: DataFrame) -> DataFrame:
     """Cash collected per calendar month, with payment and paying-loan counts.
 
     Counted per (month, loan) first, then per month: the distinct-loan count
-    needs no separate distinct aggregation.
+    needs no separate distinct aggregation. Both steps hold a group for nearly
+    every payment, so their tasks grow in number with the table.
     """
+    rows = payments.count()
     # Copies are identical, so filtering before de-duplication is exact and reaches the scan.
-    per_loan = (distinct_payments(payments.filter(F.col("payment_date").isNotNull()))
-                .groupBy(payment_month(F.col("payment_date")).alias("month"), "loan_id")
+    dated = payments.filter(F.col("payment_date").isNotNull()).select("payment_id", "loan_id", "payment_date", "payment_amount")
+    months = distinct_payments(spread(dated, rows, "payment_id")).withColumn("month", payment_month(F.col("payment_date")))
+    per_loan = (spread(months.select("month", "loan_id", "payment_amount"), rows, "month", "loan_id")
+                .groupBy("month", "loan_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("payment_amount").alias("paid")))
     return (per_loan.groupBy("month")
             .agg(F.sum("n").cast("bigint").alias("n_payments"),

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loanrisk.operators import portfolio as P
 from loanrisk.operators import sequences as Q
 from loanrisk.operators import settlement as S
 
@@ -28,6 +29,14 @@ def tasks_by_keys(df, capsys) -> dict[str, int]:
     return {re.sub(r"#\d+L?", "", keys): int(n) for keys, n in found}
 
 
+def test_cash_flow(payments, capsys):
+    flow = P.portfolio_monthly_cashflow(payments.unionByName(payments))
+    tasks = tasks_by_keys(flow, capsys)
+    assert tasks["payment_id"] == tasks["month, loan_id"] == 2 * N // PER_TASK
+    rows = [(r.month.month, r.n_payments, r.n_loans, float(r.total_paid)) for r in flow.collect()]
+    assert rows == [(1, 310, 7, 775.0), (2, 280, 7, 700.0), (3, 10, 7, 25.0)]
+
+
 def test_paid_levels_and_settled_instalments(payments, capsys):
     last = dt.date(2025, 12, 31)
     levels = S.payment_levels(payments, last)
