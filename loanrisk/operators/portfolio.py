@@ -2,7 +2,7 @@
 
 Payments are the largest table and one revolving loan can own a large share
 of them, so every per-loan computation over payments first reduces rows to
-(loan, day) or (loan, month) groups with a map-side combine. Ordered
+(loan, day) or (loan, month) groups. Ordered
 computations (gaps between payment days) then run over a loan's distinct
 days, whose number is bounded by the calendar rather than by the data.
 """
