@@ -6,9 +6,11 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loanrisk.operators import decisions as D
+from loanrisk.operators import model as M
 from loanrisk.operators import settlement as S
 from loanrisk.plans import model as PM
 from loanrisk.plans import mutations as MU
@@ -103,3 +105,15 @@ def test_early_warnings_rank_all_healthy_loans(spark, sf0001, tmp_path):
     risks = [r.probability for r in rows]
     assert all(0 <= r.probability <= 1 and r.risk_rank == 1 + sum(p > r.probability for p in risks) for r in rows)
     assert spark.read.parquet(f"{model_dir}/features").count() == 8 and PM.model_runs(spark, model_dir).count() == 1
+
+
+def test_early_warning_forest_grown_in_parts_gives_the_mean_of_its_trees(spark, sf0001, tmp_path, monkeypatch):
+    assert M.tree_groups(100, 50_000) == [100] and M.tree_groups(7, 3_000_000) == [3, 2, 2]
+    monkeypatch.setattr(M, "ROWS_TIMES_TREES", 1)  # every tree is a part of its own
+    rows = PM.early_warning_scores(spark, sf0001, model_dir=str(tmp_path), forest={"num_trees": 3, "max_depth": 4}).collect()
+    parts = [PipelineModel.load(f"{tmp_path}/pipeline/part-{i:03d}") for i in range(3)]
+    assert [p.stages[-1].getNumTrees for p in parts] == [1, 1, 1]
+    loans, _ = PM._behaviour_inputs(PM.loan_behaviour(*PM.tables(
+        spark, sf0001, "loans", "accounts", "payments", "credit_history", "delinquencies"), PM.AS_OF))
+    votes = [{r.loan_id: r.probability_default for r in M.predict(p, loans).collect()} for p in parts]
+    assert rows and {r.loan_id: r.probability for r in rows} == pytest.approx({k: sum(v[k] for v in votes) / 3 for k in votes[0]})
