@@ -56,14 +56,14 @@ def run_score_requests(spark: SparkSession, requests: DataFrame, model_dir: str,
 
     With ``every`` the query keeps running and is returned.
     """
-    from loanrisk.plans.model import load_model, score_requests
-    model, _, _ = load_model(spark, model_dir)
+    from loanrisk.plans.model import load_scorer, score_requests
+    scorer = load_scorer(spark, model_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch).persist()
         write_batch(checked.filter(~F.col("valid")).select("request_id", "received_at", "reason"),
                     f"{out_dir}/rejected_requests", batch_id)
-        write_batch(score_requests(model, checked.filter(F.col("valid"))),
+        write_batch(score_requests(scorer, checked.filter(F.col("valid"))),
                     f"{out_dir}/scored_requests", batch_id)
         checked.unpersist()
 
